@@ -1,0 +1,21 @@
+"""Assemble reference SQL from the view bodies of each layer.
+
+Every model has a SELECT over the names of its inputs; a standalone statement is
+that SELECT preceded by the CTEs it needs, in dependency order.
+"""
+
+from __future__ import annotations
+
+
+def with_views(views: list[tuple[str, str]], body: str) -> str:
+    """Prefix `body` with `WITH name AS (select), ...`, dropping repeated names."""
+    seen: set[str] = set()
+    ctes: list[str] = []
+    for name, select in views:
+        if name in seen:
+            continue
+        seen.add(name)
+        ctes.append(f"{name} AS (\n{select}\n)")
+    if not ctes:
+        return body
+    return "WITH " + ",\n".join(ctes) + "\n" + body
