@@ -189,40 +189,87 @@ def profile_review_id_reuse(stg_reviews: DataFrame) -> DataFrame:
     return g.where(F.col("order_count") >= 2)
 
 
-def _gate_rows(kind: str, frame: DataFrame) -> DataFrame:
-    return frame.select("model_name", F.lit(kind).alias("check_kind"), "column_name", "failures")
+def _gate_statement(review_budget: int) -> tuple[str, list[str]]:
+    """Spark SQL for the whole gate, with `{model}` placeholders, and the models it reads.
+
+    One statement is analysed once by Catalyst, instead of some three hundred
+    DataFrame calls; the checks inside are the same as the functions above.
+    Child key values are grouped before the anti-join, and the calendar parent
+    (bounded by its date range) is broadcast.
+    """
+    parts: list[str] = []
+    for m, cols in NOT_NULL_CHECKS:
+        counts = ", ".join(f"count_if({c} IS NULL) AS `{c}`" for c in cols)
+        stack = ", ".join(f"'{c}', `{c}`" for c in cols)
+        parts.append(
+            f"SELECT '{m}' AS model_name, 'not_null' AS check_kind, column_name, CAST(failures AS BIGINT) AS failures "
+            f"FROM (SELECT stack({len(cols)}, {stack}) AS (column_name, failures) FROM (SELECT {counts} FROM {{{m}}}))"
+        )
+    for m, c in UNIQUE_CHECKS:
+        parts.append(
+            f"SELECT '{m}', 'unique', '{c}', count(*) FROM "
+            f"(SELECT {c} FROM {{{m}}} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)"
+        )
+    for c, cc, p, pc in RELATIONSHIP_CHECKS:
+        hint = "/*+ BROADCAST(p) */ " if p in BOUNDED_MODELS else ""
+        parts.append(
+            f"SELECT {hint}'{c}', 'relationships', '{cc}', CAST(coalesce(sum(x.n), 0) AS BIGINT) FROM "
+            f"(SELECT {cc} AS k, count(*) AS n FROM {{{c}}} WHERE {cc} IS NOT NULL GROUP BY {cc}) x "
+            f"LEFT ANTI JOIN (SELECT {pc} AS k FROM {{{p}}}) p ON x.k = p.k"
+        )
+    am, ac, values = ACCEPTED_VALUES_CHECK
+    accepted = ", ".join(f"'{v}'" for v in values)
+    parts.append(
+        f"SELECT '{am}', 'accepted_values', '{ac}', count(DISTINCT {ac}) FROM {{{am}}} "
+        f"WHERE {ac} IS NOT NULL AND {ac} NOT IN ({accepted})"
+    )
+    parts.append(
+        "SELECT 'fact_payments', 'custom', 'non_negative_payments', count(*) FROM {fact_payments} WHERE payment_value < 0"
+    )
+    parts.append(
+        "SELECT 'fact_reviews', 'custom', 'review_before_order_budget', "
+        f"CASE WHEN count_if(review_creation_at < CAST(order_date AS TIMESTAMP_NTZ)) > {int(review_budget)} THEN 1 ELSE 0 END "
+        "FROM {fact_reviews}"
+    )
+    rates = ["cancellation_rate", "late_delivery_rate", "review_coverage_rate", "low_review_rate"]
+    outside = " OR ".join(f"{r} < 0 OR {r} > 1" for r in rates)
+    parts.append(
+        f"SELECT 'partner_monthly_performance', 'custom', 'rates_in_range', count(*) FROM {{partner_monthly_performance}} WHERE {outside}"
+    )
+    parts.append(
+        "SELECT 'partner_order_performance', 'custom', 'revenue_reconciles', "
+        "CASE WHEN abs(s.v - p.v) > 0.01 THEN 1 ELSE 0 END FROM "
+        "(SELECT CAST(round(sum(price), 2) AS DECIMAL(38,2)) AS v FROM {fact_order_items}) s CROSS JOIN "
+        "(SELECT CAST(round(sum(item_revenue), 2) AS DECIMAL(38,2)) AS v FROM {partner_order_performance}) p"
+    )
+    body = "\nUNION ALL\n".join(parts)
+    text = (
+        "SELECT model_name, check_kind, column_name, CAST(failures AS BIGINT) AS failures, "
+        "CASE WHEN failures = 0 THEN 'PASS' ELSE 'ERROR' END AS status FROM (\n" + body + "\n)"
+    )
+    models = sorted(
+        {m for m, _ in NOT_NULL_CHECKS}
+        | {m for m, _ in UNIQUE_CHECKS}
+        | {c for c, _, _, _ in RELATIONSHIP_CHECKS}
+        | {p for _, _, p, _ in RELATIONSHIP_CHECKS}
+        | {am, "fact_payments", "fact_reviews", "partner_monthly_performance", "fact_order_items", "partner_order_performance"}
+    )
+    return text, models
 
 
 def quality_gate(models, review_budget: int = REVIEW_BEFORE_ORDER_BUDGET) -> DataFrame:
     """All 74 checks: (model_name, check_kind, column_name, failures, status).
 
-    Every check runs; none is skipped because another failed. Use
-    `enforce_quality_gate` to stop a run on any ERROR.
+    failures counts NULL rows (not_null), distinct repeated values (unique),
+    child rows without a parent (relationships), distinct unaccepted values
+    (accepted_values) and the rows of each custom check. Every check runs; none
+    is skipped because another failed. Use `enforce_quality_gate` to stop a run
+    on any ERROR.
     """
-    parts: list[DataFrame] = [_gate_rows("not_null", check_not_null(models))]
-    for m, c in UNIQUE_CHECKS:
-        n = repeated_values(m, models.table(m), c).agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(_gate_rows("unique", n.select(F.lit(m).alias("model_name"), F.lit(c).alias("column_name"), "failures")))
-    for c, cc, p, pc in RELATIONSHIP_CHECKS:
-        miss = missing_parents(c, models.table(c), cc, p, models.table(p), pc)
-        n = miss.agg(F.coalesce(F.sum("failing_rows"), F.lit(0)).cast("bigint").alias("failures"))
-        parts.append(_gate_rows("relationships", n.select(F.lit(c).alias("model_name"), F.lit(cc).alias("column_name"), "failures")))
-    am, ac, values = ACCEPTED_VALUES_CHECK
-    n = check_accepted_values(models.table(am), ac, values).agg(F.count(F.lit(1)).alias("failures"))
-    parts.append(_gate_rows("accepted_values", n.select(F.lit(am).alias("model_name"), F.lit(ac).alias("column_name"), "failures")))
-    custom = {
-        "non_negative_payments": check_non_negative_payments(models.table("fact_payments")),
-        "review_before_order_budget": check_review_before_order_budget(models.table("fact_reviews"), review_budget),
-        "rates_in_range": check_rates_in_range(models.table("partner_monthly_performance")),
-        "revenue_reconciles": check_revenue_reconciles(
-            models.table("fact_order_items"), models.table("partner_order_performance")
-        ),
-    }
-    for m, name in CUSTOM_CHECKS:
-        n = custom[name].agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(_gate_rows("custom", n.select(F.lit(m).alias("model_name"), F.lit(name).alias("column_name"), "failures")))
-    report = _union(parts)
-    return report.withColumn("status", F.when(F.col("failures") == 0, "PASS").otherwise("ERROR"))
+    text, names = _gate_statement(review_budget)
+    frames = {name: models.table(name) for name in names}
+    spark = next(iter(frames.values())).sparkSession
+    return spark.sql(text, **frames)
 
 
 class QualityGateError(RuntimeError):
