@@ -1,0 +1,42 @@
+"""Comparing a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+from pathlib import Path
+
+import duckdb
+from pyspark.sql import DataFrame
+
+
+def connect(folder: Path) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for f in sorted(folder.glob("*.parquet")):
+        con.execute(f"CREATE VIEW {f.stem} AS SELECT * FROM read_parquet('{f}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return str(v.normalize())
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat()
+    return v
+
+
+def rows_of(values) -> list[str]:
+    return sorted(repr(tuple(_norm(x) for x in r)) for r in values)
+
+
+def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> None:
+    cur = con.execute(sql)
+    expected_cols = [d[0] for d in cur.description]
+    expected = rows_of(cur.fetchall())
+    assert df.columns == expected_cols
+    got = rows_of(df.collect())
+    assert len(got) == len(expected)
+    assert got == expected

@@ -1,0 +1,65 @@
+"""Each table-based job equals its reference SQL (DuckDB) on the small tables and
+on the odd tables (NULLs, repeated rows and repeated keys)."""
+
+from __future__ import annotations
+
+import pytest
+
+from bazaarlake.operators import insights, marts, partners, quality, staging
+from bazaarlake.plans import jobs
+from tests.duck import assert_same, connect
+
+CASES = {
+    "stg_orders": (jobs.stg_orders, staging.STG_ORDERS_SQL),
+    "stg_order_items": (jobs.stg_order_items, staging.STG_ORDER_ITEMS_SQL),
+    "stg_payments": (jobs.stg_payments, staging.STG_PAYMENTS_SQL),
+    "stg_reviews": (jobs.stg_reviews, staging.STG_REVIEWS_SQL),
+    "stg_customers": (jobs.stg_customers, staging.STG_CUSTOMERS_SQL),
+    "stg_sellers": (jobs.stg_sellers, staging.STG_SELLERS_SQL),
+    "stg_category_translation": (jobs.stg_category_translation, staging.STG_CATEGORY_TRANSLATION_SQL),
+    "stg_products": (jobs.stg_products, staging.STG_PRODUCTS_SQL),
+    "dim_customers": (jobs.dim_customers, marts.DIM_CUSTOMERS_SQL),
+    "dim_sellers": (jobs.dim_sellers, marts.DIM_SELLERS_SQL),
+    "dim_products": (jobs.dim_products, marts.DIM_PRODUCTS_SQL),
+    "fact_order_items": (jobs.fact_order_items, marts.FACT_ORDER_ITEMS_SQL),
+    "fact_payments": (jobs.fact_payments, marts.FACT_PAYMENTS_SQL),
+    "fact_reviews": (jobs.fact_reviews, marts.FACT_REVIEWS_SQL),
+    "reviews_by_order": (jobs.reviews_by_order, partners.REVIEWS_BY_ORDER_SQL),
+    "partner_order_performance": (jobs.partner_order_performance, partners.PARTNER_ORDER_PERFORMANCE_SQL),
+    "partner_monthly_performance": (jobs.partner_monthly_performance, partners.PARTNER_MONTHLY_PERFORMANCE_SQL),
+    "revenue_growth": (jobs.revenue_growth, partners.REVENUE_GROWTH_SQL),
+    "partner_lifetime_metrics": (jobs.partner_lifetime_metrics, partners.PARTNER_LIFETIME_METRICS_SQL),
+    "portfolio_benchmarks": (jobs.portfolio_benchmarks, partners.PORTFOLIO_BENCHMARKS_SQL),
+    "partner_scorecard": (jobs.partner_scorecard, partners.PARTNER_SCORECARD_SQL),
+    "partner_kpi_summary": (jobs.partner_kpi_summary, partners.PARTNER_KPI_SUMMARY_SQL),
+    "executive_kpis": (jobs.executive_kpis, insights.EXECUTIVE_KPIS_SQL),
+    "revenue_concentration": (jobs.revenue_concentration, insights.REVENUE_CONCENTRATION_SQL),
+    "top_decile_partners": (jobs.top_decile_partners, insights.TOP_DECILE_PARTNERS_SQL),
+    "delivery_experience": (jobs.delivery_experience, insights.DELIVERY_EXPERIENCE_SQL),
+    "delivery_experience_by_month": (jobs.delivery_experience_by_month, insights.DELIVERY_EXPERIENCE_BY_MONTH_SQL),
+    "segment_distribution": (jobs.segment_distribution, insights.SEGMENT_DISTRIBUTION_SQL),
+    "monthly_portfolio_trend": (jobs.monthly_portfolio_trend, insights.MONTHLY_PORTFOLIO_TREND_SQL),
+    "at_risk_partner_queue": (jobs.at_risk_partner_queue, insights.AT_RISK_PARTNER_QUEUE_SQL),
+    "reviews_before_purchase": (jobs.reviews_before_purchase, insights.REVIEWS_BEFORE_PURCHASE_SQL),
+    "check_not_null": (jobs.check_not_null, quality.CHECK_NOT_NULL_SQL),
+    "check_unique": (jobs.check_unique, quality.CHECK_UNIQUE_SQL),
+    "check_relationships": (jobs.check_relationships, quality.CHECK_RELATIONSHIPS_SQL),
+    "check_accepted_values": (jobs.check_accepted_values, quality.CHECK_ACCEPTED_VALUES_SQL),
+    "check_non_negative_payments": (jobs.check_non_negative_payments, quality.CHECK_NON_NEGATIVE_PAYMENTS_SQL),
+    "check_review_before_order_budget": (
+        jobs.check_review_before_order_budget,
+        quality.CHECK_REVIEW_BEFORE_ORDER_BUDGET_SQL,
+    ),
+    "check_rates_in_range": (jobs.check_rates_in_range, quality.CHECK_RATES_IN_RANGE_SQL),
+    "check_revenue_reconciles": (jobs.check_revenue_reconciles, quality.CHECK_REVENUE_RECONCILES_SQL),
+    "profile_review_id_reuse": (jobs.profile_review_id_reuse, quality.PROFILE_REVIEW_ID_REUSE_SQL),
+    "quality_gate": (jobs.quality_gate, quality.QUALITY_GATE_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql(spark, data_dir, name, scale):
+    folder = data_dir / scale
+    job, sql = CASES[name]
+    assert_same(job(spark, str(folder)), connect(folder), sql)
