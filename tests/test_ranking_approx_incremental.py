@@ -88,3 +88,33 @@ def test_incremental_equals_full_rebuild(spark, scratch):
     full = Warehouse(spark, loader.read_raw_tables(spark, raw)).table("partner_order_performance")
     assert inc.exceptAll(full).count() == 0 and full.exceptAll(inc).count() == 0
     assert inc.where(F.col("order_id") == "o3").first().item_revenue == 99
+
+
+def _interpolated(values, q):
+    xs = sorted(v for v in values if v is not None)
+    if not xs:
+        return None
+    h = (len(xs) - 1) * q
+    lo, hi = math.floor(h), math.ceil(h)
+    return xs[lo] + (h - lo) * (xs[hi] - xs[lo])
+
+
+def test_exact_quantiles_match_brute_force(spark):
+    from decimal import Decimal
+
+    from bazaarlake.operators.quantiles import exact_quantiles
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(1500):
+        money = None if i % 17 == 0 else Decimal(rnd.randint(0, 5000)) / 100
+        rate = None if i % 5 == 0 else rnd.choice([0.0, 0.25, 1 / 3, rnd.random()])
+        rows.append((money, rate, None))
+    df = spark.createDataFrame(rows, "m decimal(38,2), r double, e double").repartition(4)
+    specs = [("m80", "m", 0.8), ("r75", "r", 0.75), ("r25", "r", 0.25), ("e50", "e", 0.5)]
+    got = exact_quantiles(df, specs).first()
+    exp_m = _interpolated([r[0] for r in rows], Decimal("0.8"))
+    assert got.m80 == exp_m
+    assert abs(got.r75 - _interpolated([r[1] for r in rows], 0.75)) < 1e-15
+    assert abs(got.r25 - _interpolated([r[1] for r in rows], 0.25)) < 1e-15
+    assert got.e50 is None
