@@ -53,8 +53,9 @@ class Warehouse:
         growth_review_score: float = 4.0,
     ) -> None:
         self.spark = spark
-        self.raw = dict(raw)
+        self.raw = raw
         self._cache: dict[str, DataFrame] = dict(tables or {})
+        self._stored: set[str] = set(tables or {})
         self.calendar = calendar
         self.min_orders_for_risk = min_orders_for_risk
         self.growth_review_score = growth_review_score
@@ -76,6 +77,7 @@ class Warehouse:
     def materialize(self, name: str, df: DataFrame) -> None:
         """Use `df` (for example a table read back after writing) for model `name`."""
         self._cache[name] = df
+        self._stored.add(name)
 
     # staging
     def _build_stg_orders(self) -> DataFrame:
@@ -130,7 +132,12 @@ class Warehouse:
 
     def _build_partner_order_performance(self) -> DataFrame:
         scores = partners.order_review_scores(self.table("stg_reviews"))
-        return partners.partner_order_performance(self.table("fact_order_items"), scores)
+        if "fact_order_items" in self._stored:
+            # The item fact is already joined and stored: one aggregation of it.
+            return partners.partner_order_performance(self.table("fact_order_items"), scores)
+        return partners.partner_order_performance_from_staging(
+            self.table("stg_order_items"), self.table("stg_orders"), scores
+        )
 
     def _build_partner_monthly_performance(self) -> DataFrame:
         return partners.partner_monthly_performance(
