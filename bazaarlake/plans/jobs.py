@@ -288,3 +288,32 @@ def stream_review_score_daily(spark: SparkSession, folder: str) -> DataFrame:
     q = streams.stream_review_score_daily(_table_stream(spark, folder, "reviews"), f"{work}/result", f"{work}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{work}/result")
+
+
+# Reference SQL (DuckDB) for the writing jobs' reports.
+
+from bazaarlake.functions.sqltext import with_views as _with_views  # noqa: E402
+from bazaarlake.operators.marts import MART_VIEWS as _MART_VIEWS  # noqa: E402
+from bazaarlake.operators.partners import PARTNER_VIEWS as _PARTNER_VIEWS  # noqa: E402
+from bazaarlake.plans.warehouse import WAREHOUSE_TABLES as _WAREHOUSE_TABLES  # noqa: E402
+
+_BUILD_VIEWS = (
+    _PARTNER_VIEWS["partner_kpi_summary"]
+    + _PARTNER_VIEWS["partner_monthly_performance"]
+    + _MART_VIEWS["dim_customers"]
+    + _MART_VIEWS["dim_products"]
+    + _MART_VIEWS["dim_date"]
+    + _MART_VIEWS["fact_payments"]
+)
+
+BUILD_WAREHOUSE_SQL = _with_views(
+    _BUILD_VIEWS,
+    "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in _WAREHOUSE_TABLES),
+)
+
+EXPORT_PARTNER_DASHBOARD_SQL = _with_views(
+    _BUILD_VIEWS,
+    "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in export.DASHBOARD_TABLES
+    ),
+)

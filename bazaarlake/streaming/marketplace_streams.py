@@ -148,3 +148,27 @@ def stream_review_score_daily(
         .option("checkpointLocation", checkpoint_dir),
         available_now,
     )
+
+
+# Reference SQL (DuckDB) for the final results over the whole stream.
+
+from bazaarlake.functions.sqltext import with_views  # noqa: E402
+from bazaarlake.operators.marts import MART_VIEWS  # noqa: E402
+from bazaarlake.sources.landing import _ORDER_MONTHS_SQL  # noqa: E402
+
+STREAM_ORDER_ITEMS_TO_RAW_SQL = f"""WITH months AS ({_ORDER_MONTHS_SQL})
+SELECT m.landing_month, count(*) AS row_count
+FROM order_items x JOIN months m ON x.order_id = m.order_id
+WHERE m.landing_month IS NOT NULL GROUP BY m.landing_month"""
+
+STREAM_SELLER_MONTH_REVENUE_SQL = with_views(
+    MART_VIEWS["fact_order_items"],
+    """SELECT seller_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS item_count,
+  CAST(sum(price) AS DECIMAL(38,2)) AS item_revenue, CAST(sum(freight_value) AS DECIMAL(38,2)) AS freight_value
+FROM fact_order_items GROUP BY 1, 2""",
+)
+
+STREAM_REVIEW_SCORE_DAILY_SQL = """SELECT CAST(review_creation_date AS DATE) AS review_day, count(*) AS review_count,
+  avg(CAST(review_score AS DOUBLE)) AS average_review_score,
+  count(*) FILTER (WHERE review_score <= 2) AS low_review_count
+FROM reviews GROUP BY 1"""

@@ -7,6 +7,8 @@ import pytest
 
 from bazaarlake.operators import insights, marts, partners, quality, staging
 from bazaarlake.plans import jobs
+from bazaarlake.sources import landing
+from bazaarlake.streaming import marketplace_streams as streams
 from tests.duck import assert_same, connect
 
 CASES = {
@@ -54,6 +56,13 @@ CASES = {
     "check_revenue_reconciles": (jobs.check_revenue_reconciles, quality.CHECK_REVENUE_RECONCILES_SQL),
     "profile_review_id_reuse": (jobs.profile_review_id_reuse, quality.PROFILE_REVIEW_ID_REUSE_SQL),
     "quality_gate": (jobs.quality_gate, quality.QUALITY_GATE_SQL),
+    "partition_by_order_month": (jobs.partition_by_order_month, landing.PARTITION_BY_ORDER_MONTH_SQL),
+    "orphan_child_rows": (jobs.orphan_child_rows, landing.ORPHAN_CHILD_ROWS_SQL),
+    "build_warehouse": (jobs.build_warehouse_job, jobs.BUILD_WAREHOUSE_SQL),
+    "export_partner_dashboard": (jobs.export_partner_dashboard, jobs.EXPORT_PARTNER_DASHBOARD_SQL),
+    "stream_order_items_to_raw": (jobs.stream_order_items_to_raw, streams.STREAM_ORDER_ITEMS_TO_RAW_SQL),
+    "stream_seller_month_revenue": (jobs.stream_seller_month_revenue, streams.STREAM_SELLER_MONTH_REVENUE_SQL),
+    "stream_review_score_daily": (jobs.stream_review_score_daily, streams.STREAM_REVIEW_SCORE_DAILY_SQL),
 }
 
 
