@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaarlake.operators import approx, insights, partners, quality
+from bazaarlake.operators import approx, audits, insights, partners, quality
 from bazaarlake.plans.warehouse import Warehouse, build_warehouse, open_warehouse
 from bazaarlake.plans.workspace import new_work_dir
 from bazaarlake.sources import export, landing
@@ -317,3 +317,16 @@ EXPORT_PARTNER_DASHBOARD_SQL = _with_views(
         f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in export.DASHBOARD_TABLES
     ),
 )
+
+
+# audits
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments against item price plus freight, per known order."""
+    wh = warehouse(spark, folder)
+    return audits.payment_reconciliation(wh.table("stg_orders"), wh.table("stg_order_items"), wh.table("stg_payments"))
+
+
+def seller_delivery_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, upper-quartile and longest delivery days per seller and month."""
+    wh = warehouse(spark, folder)
+    return audits.seller_delivery_lead_time(wh.table("partner_order_performance"), wh.table("dim_sellers"))

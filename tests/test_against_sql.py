@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from bazaarlake.operators import insights, marts, partners, quality, staging
+from bazaarlake.operators import audits, insights, marts, partners, quality, staging
 from bazaarlake.plans import jobs
 from bazaarlake.sources import landing
 from bazaarlake.streaming import marketplace_streams as streams
@@ -63,6 +63,8 @@ CASES = {
     "stream_order_items_to_raw": (jobs.stream_order_items_to_raw, streams.STREAM_ORDER_ITEMS_TO_RAW_SQL),
     "stream_seller_month_revenue": (jobs.stream_seller_month_revenue, streams.STREAM_SELLER_MONTH_REVENUE_SQL),
     "stream_review_score_daily": (jobs.stream_review_score_daily, streams.STREAM_REVIEW_SCORE_DAILY_SQL),
+    "payment_reconciliation": (jobs.payment_reconciliation, audits.PAYMENT_RECONCILIATION_SQL),
+    "seller_delivery_lead_time": (jobs.seller_delivery_lead_time, audits.SELLER_DELIVERY_LEAD_TIME_SQL),
 }
 
 
