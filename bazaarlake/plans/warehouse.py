@@ -74,6 +74,17 @@ class Warehouse:
             self._cache[name] = build(self)
         return self._cache[name]
 
+    def shared(self, name: str) -> DataFrame:
+        """Model `name` for a reader that scans it more than once.
+
+        A stored model is returned as is; otherwise it is checkpointed to the
+        session's checkpoint folder once and every later reader uses that copy,
+        so the branches of one plan do not each recompute its joins.
+        """
+        if name not in self._stored:
+            self.materialize(name, self.table(name).checkpoint(eager=True))
+        return self.table(name)
+
     def materialize(self, name: str, df: DataFrame) -> None:
         """Use `df` (for example a table read back after writing) for model `name`."""
         self._cache[name] = df
@@ -148,18 +159,21 @@ class Warehouse:
         return partners.partner_lifetime_metrics(self.table("partner_order_performance"), self.table("dim_sellers"))
 
     def _build_portfolio_benchmarks(self) -> DataFrame:
-        return partners.portfolio_benchmarks(self.table("partner_lifetime_metrics"))
+        return partners.portfolio_benchmarks(self.shared("partner_lifetime_metrics"))
 
     def _build_partner_scorecard(self) -> DataFrame:
+        # Lifetime metrics feed both the benchmarks and the rows they classify.
         return partners.partner_scorecard(
-            self.table("partner_lifetime_metrics"),
+            self.shared("partner_lifetime_metrics"),
             self.table("portfolio_benchmarks"),
             self.min_orders_for_risk,
             self.growth_review_score,
         )
 
     def _build_partner_kpi_summary(self) -> DataFrame:
-        return partners.partner_kpi_summary(self.table("partner_order_performance"), self.table("partner_scorecard"))
+        # The summary scans the seller-order rows three times (totals, sellers, customers).
+        partner_orders = self.shared("partner_order_performance")
+        return partners.partner_kpi_summary(partner_orders, self.table("partner_scorecard"))
 
 
 def _write_table(df: DataFrame, path: str) -> None:
