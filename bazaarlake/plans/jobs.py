@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bazaarlake.functions.sqltext import with_views
 from bazaarlake.operators import approx, audits, insights, partners, quality
-from bazaarlake.plans.warehouse import Warehouse, build_warehouse, open_warehouse
+from bazaarlake.operators.marts import MART_VIEWS
+from bazaarlake.operators.partners import PARTNER_VIEWS
+from bazaarlake.plans.warehouse import WAREHOUSE_TABLES, Warehouse, build_warehouse, open_warehouse
 from bazaarlake.plans.workspace import new_work_dir
 from bazaarlake.sources import export, landing
 from bazaarlake.sources.tables import read_source_tables
@@ -292,26 +295,21 @@ def stream_review_score_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the writing jobs' reports.
 
-from bazaarlake.functions.sqltext import with_views as _with_views  # noqa: E402
-from bazaarlake.operators.marts import MART_VIEWS as _MART_VIEWS  # noqa: E402
-from bazaarlake.operators.partners import PARTNER_VIEWS as _PARTNER_VIEWS  # noqa: E402
-from bazaarlake.plans.warehouse import WAREHOUSE_TABLES as _WAREHOUSE_TABLES  # noqa: E402
-
 _BUILD_VIEWS = (
-    _PARTNER_VIEWS["partner_kpi_summary"]
-    + _PARTNER_VIEWS["partner_monthly_performance"]
-    + _MART_VIEWS["dim_customers"]
-    + _MART_VIEWS["dim_products"]
-    + _MART_VIEWS["dim_date"]
-    + _MART_VIEWS["fact_payments"]
+    PARTNER_VIEWS["partner_kpi_summary"]
+    + PARTNER_VIEWS["partner_monthly_performance"]
+    + MART_VIEWS["dim_customers"]
+    + MART_VIEWS["dim_products"]
+    + MART_VIEWS["dim_date"]
+    + MART_VIEWS["fact_payments"]
 )
 
-BUILD_WAREHOUSE_SQL = _with_views(
+BUILD_WAREHOUSE_SQL = with_views(
     _BUILD_VIEWS,
-    "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in _WAREHOUSE_TABLES),
+    "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in WAREHOUSE_TABLES),
 )
 
-EXPORT_PARTNER_DASHBOARD_SQL = _with_views(
+EXPORT_PARTNER_DASHBOARD_SQL = with_views(
     _BUILD_VIEWS,
     "\nUNION ALL\n".join(
         f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in export.DASHBOARD_TABLES

@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bazaarlake.functions.sqltext import with_views
 from bazaarlake.operators import staging
-from bazaarlake.sources.landing import order_months
+from bazaarlake.operators.marts import MART_VIEWS
+from bazaarlake.sources.landing import ORDER_MONTHS_SQL, order_months
 
 
 def _overwrite_each_batch(path: str):
@@ -152,11 +154,7 @@ def stream_review_score_daily(
 
 # Reference SQL (DuckDB) for the final results over the whole stream.
 
-from bazaarlake.functions.sqltext import with_views  # noqa: E402
-from bazaarlake.operators.marts import MART_VIEWS  # noqa: E402
-from bazaarlake.sources.landing import _ORDER_MONTHS_SQL  # noqa: E402
-
-STREAM_ORDER_ITEMS_TO_RAW_SQL = f"""WITH months AS ({_ORDER_MONTHS_SQL})
+STREAM_ORDER_ITEMS_TO_RAW_SQL = f"""WITH months AS ({ORDER_MONTHS_SQL})
 SELECT m.landing_month, count(*) AS row_count
 FROM order_items x JOIN months m ON x.order_id = m.order_id
 WHERE m.landing_month IS NOT NULL GROUP BY m.landing_month"""
