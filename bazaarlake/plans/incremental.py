@@ -46,17 +46,22 @@ def incremental_partner_orders(
 ) -> DataFrame:
     """The seller-order table after recomputing only months loaded since `since`.
 
-    Writes the result to `out_dir` as the new table version and returns it read
-    back. Equals a full rebuild on the current raw tables.
+    Rows are recomputed for the orders landed in a changed month, from those raw
+    partitions alone. A previous row is kept when its order still lands in an
+    unchanged month; rows of orders that left the raw tables (an emptied or
+    corrected file) drop out. Orders are matched by id, not by the row's order
+    month: an order exported twice lands in its greatest purchase month while its
+    seller-order row is dated by the earliest. Writes the result to `out_dir` as
+    the new table version and returns it read back; it equals a full rebuild on
+    the current raw tables.
     """
     months = changed_months(spark, manifest_dir, since)
     raw = read_raw_tables(spark, raw_dir)
-    changed_raw = {t: (df.where(F.col(MONTH).isin(*months)) if t in TRANSACTIONAL_TABLES else df) for t, df in raw.items()}
+    in_changed = F.col(MONTH).isin(*months) if months else F.lit(False)
+    changed_raw = {t: (df.where(in_changed) if t in TRANSACTIONAL_TABLES else df) for t, df in raw.items()}
     fresh = Warehouse(spark, changed_raw).table("partner_order_performance")
-    month_dates = [dt.date(int(m[:4]), int(m[5:7]), 1) for m in months]
-    recomputed_orders = fresh.select("order_id").distinct()
-    kept = previous.where(~F.coalesce(F.col("order_month").isin(*month_dates), F.lit(False))) if month_dates else previous
-    kept = kept.join(recomputed_orders, on="order_id", how="left_anti").select(*previous.columns)
+    unchanged_orders = raw["shop_orders"].where(~in_changed).select("order_id").distinct()
+    kept = previous.join(unchanged_orders, on="order_id", how="left_semi").select(*previous.columns)
     result = kept.unionByName(fresh.select(*previous.columns))
     result.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)

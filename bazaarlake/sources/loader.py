@@ -17,7 +17,7 @@ import datetime as dt
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 from pyspark.sql.utils import AnalysisException
@@ -46,8 +46,8 @@ MONTH_IN_PATH = r"(?:_partition_month=(\d{4}-\d{2})/|_(\d{4}-\d{2})\.csv$)"
 
 
 def run_timestamp() -> dt.datetime:
-    """One zone-less load time for the whole run, to the second."""
-    return dt.datetime.now().replace(microsecond=0)
+    """One zone-less load time for the whole run."""
+    return dt.datetime.now()
 
 
 def _month_of_path(path: F.Column) -> F.Column:
@@ -126,16 +126,18 @@ def upsert_manifest(spark: SparkSession, manifest_dir: str, new_rows: DataFrame)
     return read_manifest(spark, manifest_dir)
 
 
-def _month_counts(spark: SparkSession, raw_dir: str, table: str, months: list[str]) -> dict[str, int]:
+def _month_counts(spark: SparkSession, raw_dir: str, table: str, months: list[str], loaded_at: dt.datetime) -> dict[str, tuple[int, int]]:
+    """(rows, rows written by this run) per chosen month; one row per month reaches the driver."""
+    now = F.lit(loaded_at).cast("timestamp_ntz")
     counts = (
         read_raw_table(spark, raw_dir, table)
         .where(F.col(MONTH).isin(*months))
         .groupBy(MONTH)
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(LOADED_AT) == now).alias("fresh"))
         .collect()
     )
-    found = {r[0]: r[1] for r in counts}
-    return {m: int(found.get(m, 0)) for m in months}
+    found = {r[0]: (int(r[1]), int(r[2])) for r in counts}
+    return {m: found.get(m, (0, 0)) for m in months}
 
 
 def load_table_months(
@@ -149,7 +151,10 @@ def load_table_months(
     """Replace the landed months of one transactional table; return rows per month now.
 
     `months` narrows the reload to those months (default: every landed month).
-    A table without landed files is skipped with a warning.
+    A table without landed files is skipped with a warning. A month whose files
+    hold no rows (header only) gets no rows from the partitioned write, so it is
+    recognised by having no row with this run's load time and is then replaced by
+    an empty partition.
     """
     src = f"{landing_dir}/{table}"
     available = landed_months(spark, src)
@@ -158,24 +163,24 @@ def load_table_months(
         log.warning("no landed files for %s%s; table left as it is", table, f" in {months}" if months else "")
         return {}
     rows = scan_landing(spark, src, table, chosen, loaded_at)
-    seen = Observation(f"months_{table}")
-    rows = rows.observe(seen, F.array_distinct(F.collect_set(MONTH)).alias("months"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        rows.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), F.col(MONTH), F.col("order_id"))
+        rows.repartitionByRange(parts, F.col(MONTH), F.col("order_id"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH)
         .parquet(f"{raw_dir}/{table}")
     )
-    with_rows = set(seen.get.get("months") or [])
+    counts = _month_counts(spark, raw_dir, table, chosen, loaded_at)
     empty_schema = StructType([f for f in raw_schema(table).fields if f.name != MONTH])
+    result = {}
     for month in chosen:
-        if month not in with_rows:
-            # A header-only file: the month is replaced by no rows.
-            spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(
-                f"{raw_dir}/{table}/{MONTH}={month}"
-            )
-    return _month_counts(spark, raw_dir, table, chosen)
+        total, fresh = counts[month]
+        if fresh == 0:
+            spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(f"{raw_dir}/{table}/{MONTH}={month}")
+            total = 0
+        result[month] = total
+    return result
 
 
 def load_monthly_partitions(
@@ -222,10 +227,10 @@ def load_seed_snapshots(
         except AnalysisException:
             log.warning("no seed file for %s; raw table left as it is", table)
             continue
-        counted = Observation(f"seed_{table}")
         out = rows.select(*SOURCE_COLUMNS[table], F.lit(loaded_at).cast("timestamp_ntz").alias(LOADED_AT))
-        out.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{raw_dir}/{table}")
-        new_rows.append((table, WHOLE, int(counted.get["n"]), loaded_at))
+        out.write.mode("overwrite").parquet(f"{raw_dir}/{table}")
+        written = read_raw_table(spark, raw_dir, table).count()
+        new_rows.append((table, WHOLE, int(written), loaded_at))
     update = spark.createDataFrame(new_rows, MANIFEST_SCHEMA)
     upsert_manifest(spark, manifest_dir, update)
     return update

@@ -118,3 +118,33 @@ def test_exact_quantiles_match_brute_force(spark):
     assert abs(got.r75 - _interpolated([r[1] for r in rows], 0.75)) < 1e-15
     assert abs(got.r25 - _interpolated([r[1] for r in rows], 0.25)) < 1e-15
     assert got.e50 is None
+
+
+def test_incremental_follows_orders_landed_in_a_later_month(spark, scratch):
+    import time
+
+    # o3 is exported twice: bought in February, re-sent with a March purchase time,
+    # so it lands in March while its seller-order row is dated February.
+    t = two_month_tables()
+    t["shop_orders"] = t["shop_orders"] + [
+        ("o3", "c1", "delivered", "2018-03-01 10:00:00", None, None, "2018-03-09 10:00:00", "2018-03-15 00:00:00")
+    ]
+    write_exports(spark, t, f"{scratch}/exports")
+    landing.land_monthly_exports(spark, f"{scratch}/exports", f"{scratch}/landing", f"{scratch}/seed").collect()
+    raw, man = f"{scratch}/raw", f"{scratch}/manifest"
+    loader.load_all(spark, f"{scratch}/landing", f"{scratch}/seed", raw, man)
+    prev_path = f"{scratch}/pop_v1"
+    Warehouse(spark, loader.read_raw_tables(spark, raw)).table("partner_order_performance").write.parquet(prev_path)
+    o3 = [r.order_month.month for r in spark.read.parquet(prev_path).where(F.col("order_id") == "o3").collect()]
+    assert o3 == [2]
+    built_at = loader.run_timestamp()
+    time.sleep(1.1)
+    # March emptied: o3 and o4 leave the raw tables; February is reloaded unchanged
+    for table in ["shop_orders", "order_items", "payments", "reviews"]:
+        empty = frames(spark, {})[table]
+        write_csv(empty, f"{scratch}/landing2/{table}/_partition_month=2018-03")
+    loader.reload_corrected_months(spark, f"{scratch}/landing2", raw, man, months=["2018-03"]).collect()
+    inc = incremental_partner_orders(spark, spark.read.parquet(prev_path), raw, man, built_at, f"{scratch}/pop_v2")
+    full = Warehouse(spark, loader.read_raw_tables(spark, raw)).table("partner_order_performance")
+    assert sorted(r.order_id for r in inc.collect()) == ["o1", "o2"]
+    assert inc.exceptAll(full).count() == 0 and full.exceptAll(inc).count() == 0
