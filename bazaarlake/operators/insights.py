@@ -195,6 +195,35 @@ def reviews_before_purchase(stg_reviews: DataFrame, stg_orders: DataFrame) -> Da
     return j.select("review_key", "order_id", "order_status", "order_purchase_at", "review_creation_at").distinct()
 
 
+def repeat_customers_by_seller(partner_orders: DataFrame, dim_customers: DataFrame, dim_sellers: DataFrame) -> DataFrame:
+    """Per known seller: distinct customers by customer_unique_id (a person across
+    orders, where customer_id is one per order), how many bought from the seller
+    on two or more orders, and that share.
+
+    Orders are counted per (seller, person) first, so partial aggregation absorbs
+    a seller with a large share of all orders before the per-seller step.
+    """
+    people = dim_customers.select("customer_id", "customer_unique_id")
+    per_person = (
+        partner_orders.where(F.col("seller_id").isNotNull())
+        .select("seller_id", "order_id", "customer_id")
+        .join(people, on="customer_id", how="inner")
+        .groupBy("seller_id", "customer_unique_id")
+        .agg(F.count_distinct("order_id").alias("_orders"))
+    )
+    per_seller = per_person.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("customer_count"),
+        F.count_if(F.col("_orders") >= 2).alias("repeat_customer_count"),
+    )
+    known = dim_sellers.select("seller_id").distinct()
+    return per_seller.join(known, on="seller_id", how="left_semi").select(
+        "seller_id",
+        "customer_count",
+        "repeat_customer_count",
+        safe_ratio(F.col("repeat_customer_count"), F.col("customer_count")).alias("repeat_customer_rate"),
+    )
+
+
 # Reference SQL (DuckDB).
 
 
@@ -299,3 +328,18 @@ AT_RISK_PARTNER_QUEUE_SQL = with_views(PARTNER_VIEWS["partner_scorecard"], AT_RI
 REVIEWS_BEFORE_PURCHASE_SQL = with_views(
     MART_VIEWS["fact_reviews"][:-1], REVIEWS_BEFORE_PURCHASE_BODY
 )
+
+REPEAT_CUSTOMERS_BY_SELLER_BODY = """SELECT seller_id, count(*) AS customer_count,
+  count(*) FILTER (WHERE n >= 2) AS repeat_customer_count,
+  CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS repeat_customer_rate
+FROM (
+  SELECT p.seller_id, c.customer_unique_id, count(DISTINCT p.order_id) AS n
+  FROM partner_order_performance p JOIN dim_customers c ON p.customer_id = c.customer_id
+  WHERE p.seller_id IN (SELECT seller_id FROM dim_sellers)
+  GROUP BY p.seller_id, c.customer_unique_id
+) g GROUP BY seller_id"""
+
+REPEAT_CUSTOMERS_BY_SELLER_SQL = with_views(
+    PARTNER_VIEWS["partner_order_performance"] + MART_VIEWS["dim_customers"] + MART_VIEWS["dim_sellers"],
+    REPEAT_CUSTOMERS_BY_SELLER_BODY,
+)

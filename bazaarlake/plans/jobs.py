@@ -159,6 +159,13 @@ def at_risk_partner_queue(spark: SparkSession, folder: str) -> DataFrame:
     return insights.at_risk_partner_queue(wh.table("partner_scorecard"), wh.table("portfolio_benchmarks"))
 
 
+def repeat_customers_by_seller(spark: SparkSession, folder: str) -> DataFrame:
+    wh = warehouse(spark, folder)
+    return insights.repeat_customers_by_seller(
+        wh.table("partner_order_performance"), wh.table("dim_customers"), wh.table("dim_sellers")
+    )
+
+
 def reviews_before_purchase(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
     return insights.reviews_before_purchase(wh.table("stg_reviews"), wh.table("stg_orders"))

@@ -65,6 +65,7 @@ CASES = {
     "stream_review_score_daily": (jobs.stream_review_score_daily, streams.STREAM_REVIEW_SCORE_DAILY_SQL),
     "payment_reconciliation": (jobs.payment_reconciliation, audits.PAYMENT_RECONCILIATION_SQL),
     "seller_delivery_lead_time": (jobs.seller_delivery_lead_time, audits.SELLER_DELIVERY_LEAD_TIME_SQL),
+    "repeat_customers_by_seller": (jobs.repeat_customers_by_seller, insights.REPEAT_CUSTOMERS_BY_SELLER_SQL),
 }
 
 
