@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlake.llm import bpe, main_text, near_vectors, packing, pii, quality, secret_scan, token_counts, toxicity
+from bazaarlake.llm import bpe, main_text, near_vectors, ngram_join, packing, pii, quality, secret_scan, token_counts, toxicity
 from bazaarlake.llm.scratch import documents
 from bazaarlake.plans.workspace import new_work_dir
 
@@ -83,6 +83,11 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select("doc_id", tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its number of shingles, its near copies, and the smallest id of its group."""
+    return ngram_join.near_duplicates(documents(spark, folder))
+
+
 def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts, all spans, and a digest of the basic kinds."""
     found = pii.find_personal_data(documents(spark, folder).select("doc_id", "text"))

@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaarlake.llm.blocks import FOUND, crossed_blocks, found_links
 from bazaarlake.llm.components import connected_components
 from bazaarlake.llm.scratch import stored
 
@@ -79,32 +80,13 @@ def _places(vectors: DataFrame, radius: float, cell_rows: int, max_pivots: int)
 
 
 def _compare(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
-    """Neighbour counts of the block's residents, and links to the smallest member of each connected group."""
     here, there = block[block["side"] == 0], block[block["side"] == 1]
-    if here.empty or there.empty:
-        return pd.DataFrame(columns=["a", "b", "neighbours"], dtype="int64")
-    ids, others = here["vec_id"].to_numpy(), there["vec_id"].to_numpy()
-    left, right = _unit(here["embedding"]), _unit(there["embedding"]).T
-    close = np.empty((len(ids), len(others)), dtype=bool)
-    for at in range(0, len(ids), 256):
-        close[at : at + 256] = left[at : at + 256] @ right >= similarity
-    close &= ids[:, None] != others[None, :]
-    counts = close @ there["copies"].to_numpy()
-    rows = [(i, i, n) for i, n in zip(ids.tolist(), counts.tolist(), strict=True) if n]
-    todo = counts > 0
-    while todo.any():
-        members, reached = np.zeros(len(ids), bool), np.zeros(len(others), bool)
-        fresh = members.copy()
-        fresh[todo.argmax()] = True
-        while fresh.any():
-            members |= fresh
-            new = close[fresh].any(axis=0) & ~reached
-            reached |= new
-            fresh = close[:, new].any(axis=1) & ~members
-        todo &= ~members
-        group = np.union1d(ids[members], others[reached]).tolist()
-        rows += [(x, group[0], 0) for x in group[1:]]
-    return pd.DataFrame(rows, columns=["a", "b", "neighbours"], dtype="int64")
+    close = np.zeros((len(here), len(there)), dtype=bool)
+    if close.size:
+        left, right = _unit(here["embedding"]), _unit(there["embedding"]).T
+        for at in range(0, len(here), 256):
+            close[at : at + 256] = left[at : at + 256] @ right >= similarity
+    return found_links(close, here["vec_id"].to_numpy(), there["vec_id"].to_numpy(), there["copies"].to_numpy())
 
 
 def near_duplicate_vectors(
@@ -122,24 +104,10 @@ def near_duplicate_vectors(
     placed = stored(_places(distinct, (2 - 2 * similarity) ** 0.5, cell_rows, max_pivots), "cells")
 
     cell = ["label", "size", "cell"]
-    blocks = placed.groupBy(*cell).agg(
-        F.ceil(F.sum(F.col("home").cast("int")) / cell_rows).cast("int").alias("home_blocks"),
-        F.ceil(F.count("*") / cell_rows).cast("int").alias("all_blocks"),
-    )
-    sized = placed.join(blocks, cell).where("home_blocks > 0")
-    spread = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)).cast("int")
-    residents = sized.where("home").select(
-        *cell, (spread % F.col("home_blocks")).alias("i"), F.explode(F.sequence(F.lit(0), F.col("all_blocks") - 1)).alias("j"),
-        F.lit(0).alias("side"), "vec_id", "copies", "embedding",
-    )
-    visitors = sized.select(
-        *cell, F.explode(F.sequence(F.lit(0), F.col("home_blocks") - 1)).alias("i"), (spread % F.col("all_blocks")).alias("j"),
-        F.lit(1).alias("side"), "vec_id", "copies", "embedding",
-    )
     found = stored(
-        residents.unionByName(visitors)
+        crossed_blocks(placed, cell, "vec_id", F.lit(1), cell_rows, F.col("home"))
         .groupBy(*cell, "i", "j")
-        .applyInPandas(lambda block: _compare(block, similarity), "a long, b long, neighbours long"),
+        .applyInPandas(lambda block: _compare(block, similarity), FOUND),
         "vector-links",
     )
 
