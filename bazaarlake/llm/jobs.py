@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlake.llm import bpe, main_text, near_vectors, ngram_join, packing, pii, quality, secret_scan, token_counts, toxicity
-from bazaarlake.llm.scratch import documents
+from bazaarlake.llm.scratch import documents, stored
 from bazaarlake.plans.workspace import new_work_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -55,7 +55,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, distances from readable prose and the verdict for every document."""
     docs = documents(spark, folder).select("doc_id", "text", "lang")
-    judged = quality.judge_quality(docs, quality.language_references(docs))
+    measured = stored(quality.measure_quality(docs).drop("text"), "quality")
+    judged = quality.judge_quality(measured, quality.language_references(measured))
     base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     return judged.select("doc_id", *base, "char_distance", "word_distance")
 

@@ -10,7 +10,8 @@ Documents under `MIN_WORDS` words, or whose three-word windows mostly repeat, fa
 before any comparison. Word histograms count from `MIN_WORDS_TO_COMPARE` words on,
 since those of a few words are mostly chance.
 
-Only DataFrame functions run here. Defined results: a NULL, empty or blank text has no
+Texts are read once: `measure_quality` turns each into counts, which the references and
+the verdicts are made from. Only DataFrame functions run here. Defined results: a NULL, empty or blank text has no
 words and fails; without any reference (an empty corpus, or none of the known
 languages in it) only the base rules decide. Repeated rows are judged alike, and all
 columns of the input stay, but those that carry the name of a result are replaced.
@@ -40,9 +41,12 @@ COMMON_WORDS = {
 }
 #: Character classes counted one by one; all other characters are the last class.
 CHAR_CLASSES = ("[A-Z\\u00C0-\\u00DE]", "[0-9]", "[.,;:'\"?()-]", "[!#*$%&|<>=_~^+/\\\\@{}\\[\\]]")
+#: Small letters and white space: most of a text, and none of the classes above.
+PLAIN = "[a-z\\u00DF-\\u00FF\\x20\\x09-\\x0D]++"
 SPACE = "[\\x20\\x09-\\x0D]+"
 BLANKS = " \t\n\x0b\f\r"
-RESULTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "char_distance", "word_distance", "kept")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "char_counts", "word_counts")
+RESULTS = ("base_failed", "char_distance", "word_distance", "kept")
 
 
 @dataclass(frozen=True)
@@ -59,43 +63,46 @@ def _with_words(docs: DataFrame, text: str) -> DataFrame:
 
 
 def _with_histograms(docs: DataFrame, text: str) -> DataFrame:
-    """Adds counts of characters by class, and of the common words of all languages in one array."""
-    every = sorted({w for words in COMMON_WORDS.values() for w in words})
-    common = F.filter("_words", lambda w: F.lower(w).isin(every))
-    classes = [F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(c)) for c in CHAR_CLASSES]
+    """Adds counts of characters by class, and of each language's common words in turn."""
+    listed = [w for words in COMMON_WORDS.values() for w in words]
+    common = F.filter("_words", lambda w: w.isin([*listed, *map(str.capitalize, listed)]))
+
+    def count_of(word: str) -> Column:
+        marked = f"|{word}|"
+        return ((F.length("_common") - F.length(F.replace("_common", F.lit(marked), F.lit("")))) / len(marked)).cast("int")
+
     return (
-        docs.withColumn("_solid", F.length(F.array_join("_words", "")))
+        docs.withColumn("word_chars", F.length(F.array_join("_words", "")).cast("long"))
+        .withColumn("_marks", F.regexp_replace(F.coalesce(F.col(text), F.lit("")), PLAIN, ""))
         .withColumn("_common", F.concat(F.lit("|"), F.lower(F.array_join(common, "||")), F.lit("|")))
-        .withColumn("_classes", F.array(*classes))
-        .withColumn("_chars", F.concat("_classes", F.array(F.col("_solid") - F.aggregate("_classes", F.lit(0), lambda a, b: a + b))))
+        .withColumn("char_counts", F.array(*[F.regexp_count("_marks", F.lit(c)) for c in CHAR_CLASSES]))
+        .withColumn("word_counts", F.array(*map(count_of, listed)))
     )
 
 
-def _count_of(word: str) -> Column:
-    marked = f"|{word}|"
-    return (F.length("_common") - F.length(F.replace("_common", F.lit(marked), F.lit("")))) / len(marked)
+def _with_rest(counts: Column, total: Column) -> Column:
+    """Shares of `total`, and what remains of it as the last share."""
+    shares = F.transform(counts, lambda c: c / total)
+    return F.concat(shares, F.array(1 - F.aggregate(counts, F.lit(0), lambda a, b: a + b) / total))
 
 
-def _word_shares(language: str) -> Column:
-    counts = F.array(*[_count_of(w) for w in COMMON_WORDS[language]])
-    shares = F.transform(counts, lambda c: c / F.size("_words"))
-    return F.concat(shares, F.array(1 - F.aggregate(shares, F.lit(0.0), lambda a, b: a + b)))
+def _char_shares() -> Column:
+    return _with_rest(F.col("char_counts"), F.col("word_chars"))
 
 
-def _char_shares() -> Column:
-    return F.transform("_chars", lambda c: c / F.col("_solid"))
+def _word_shares(language: str) -> Column:
+    before = sum(len(COMMON_WORDS[k]) for k in list(COMMON_WORDS)[: list(COMMON_WORDS).index(language)])
+    return _with_rest(F.slice("word_counts", before + 1, len(COMMON_WORDS[language])), F.col("n_words"))
 
 
-def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> References:
-    """Mean shares over all documents of each known language with enough words.
+def language_references(measured: DataFrame, lang: str = "lang") -> References:
+    """Mean shares over all measured documents of each known language with enough words.
 
-    One pass with a partial sum per task; the result has one row per known language.
+    One partial sum per task; the result has one row per known language.
     """
-    known = docs.where(F.col(lang).isin(list(COMMON_WORDS))).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    long_enough = _with_histograms(_with_words(known, "text").where(F.size("_words") >= MIN_WORDS), "text")
-    shares = long_enough.select(
-        "lang", _char_shares().alias("chars"), F.coalesce(*[F.when(F.col("lang") == k, _word_shares(k)) for k in COMMON_WORDS]).alias("words")
-    )
+    known = measured.where(F.col(lang).isin(list(COMMON_WORDS)) & (F.col("n_words") >= MIN_WORDS))
+    own_words = F.coalesce(*[F.when(F.col(lang) == k, _word_shares(k)) for k in COMMON_WORDS])
+    shares = known.select(F.col(lang).alias("lang"), _char_shares().alias("chars"), own_words.alias("words"))
     sizes = {"chars": len(CHAR_CLASSES) + 1, "words": 1 + len(next(iter(COMMON_WORDS.values())))}
     means = [F.avg(F.col(c)[i]).alias(f"{c}{i}") for c, n in sizes.items() for i in range(n)]
     rows = shares.groupBy("lang").agg(*means).collect()
@@ -128,7 +135,7 @@ def _with_repeats(docs: DataFrame) -> DataFrame:
     )
     again = F.filter(
         "_windows",
-        lambda w, k: F.coalesce(w["h"] == F.get("_windows", k - 1)["h"], F.lit(False)) | F.coalesce(w["h"] == F.get("_windows", k + 1)["h"], F.lit(False)),
+        lambda w, k: (w["h"] == F.get("_windows", k + 1)["h"]) | (w["h"] == F.get("_windows", k - 1)["h"]),
     )
     covered = F.transform("_again", lambda p, k: F.least(F.lit(3), F.coalesce(F.get("_again", k + 1) - p, F.lit(3))))
     return (
@@ -138,23 +145,29 @@ def _with_repeats(docs: DataFrame) -> DataFrame:
     )
 
 
-def judge_quality(docs: DataFrame, references: References, text: str = "text") -> DataFrame:
-    """Every row with its counts, both distances, `base_failed` and `kept`, in one pass without a shuffle."""
+def measure_quality(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Every row with the `COUNTS` of its text, in one pass without a shuffle."""
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
-    measured = _with_repeats(_with_histograms(_with_words(docs.drop(*RESULTS), text), text).withColumn("_lines", lines))
-    words, chars = F.size("_words").cast("long"), _char_shares()
+    kept = docs.drop(*COUNTS, *RESULTS)
+    measured = (
+        _with_repeats(_with_histograms(_with_words(kept, text), text).withColumn("_lines", lines))
+        .withColumn("n_words", F.size("_words").cast("long"))
+        .withColumn("n_symbols", F.regexp_count("_marks", F.lit("[#*$%&|<>]")).cast("long"))
+        .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
+    )
+    return measured.select(*kept.columns, *COUNTS)
+
+
+def judge_quality(measured: DataFrame, references: References) -> DataFrame:
+    """Every measured row with `base_failed`, its distances from the nearest language, and `kept`."""
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    chars = [_distance(_char_shares(), r) for r in references.chars.values()]
+    words = [_distance(_word_shares(k), r) for k, r in references.words.items()]
     near_words = (F.col("n_words") < MIN_WORDS_TO_COMPARE) | (F.col("word_distance") <= MAX_WORD_DISTANCE)
-    judged = (
-        measured.withColumn("n_words", words)
-        .withColumn("word_chars", F.col("_solid").cast("long"))
-        .withColumn("n_symbols", F.regexp_count(whole, F.lit("[#*$%&|<>]")).cast("long"))
-        .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-        .withColumn("base_failed", failed)
-        .withColumn("char_distance", F.when(~F.col("base_failed"), _nearest([_distance(chars, r) for r in references.chars.values()])))
-        .withColumn("word_distance", F.when(~F.col("base_failed"), _nearest([_distance(_word_shares(k), r) for k, r in references.words.items()])))
-        .withColumn("kept", ~F.col("base_failed") & (F.col("char_distance") <= MAX_CHAR_DISTANCE) & near_words)
-        .withColumn("kept", F.coalesce("kept", F.lit(False)))
+    return (
+        measured.withColumn("base_failed", failed)
+        .withColumn("char_distance", F.when(~F.col("base_failed"), _nearest(chars)))
+        .withColumn("word_distance", F.when(~F.col("base_failed"), _nearest(words)))
+        .withColumn("kept", F.coalesce(~F.col("base_failed") & (F.col("char_distance") <= MAX_CHAR_DISTANCE) & near_words, F.lit(False)))
     )
-    return judged.select(*[c for c in docs.columns if c not in RESULTS], *RESULTS)

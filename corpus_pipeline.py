@@ -17,7 +17,8 @@ from bazaarlake.llm.scratch import documents, stored
 
 def readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that read like prose of a known language."""
-    return quality.judge_quality(docs, quality.language_references(docs)).where("kept").select(*docs.columns)
+    measured = stored(quality.measure_quality(docs), "measured")
+    return quality.judge_quality(measured, quality.language_references(measured)).where("kept").select(*docs.columns)
 
 
 def civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
