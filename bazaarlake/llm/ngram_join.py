@@ -79,57 +79,83 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInPandas(signed, "doc_id long, n_shingles long, low long, high long")
 
 
-def _dealt_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
-    """All shingles by bucket, packed: a row has the part of many documents' sets that falls into one bucket.
+PACKED = "bucket int, ids binary, sizes binary, counts binary, shingles binary"
+
+
+def _packed(bucket: np.ndarray, ids: np.ndarray, sizes: np.ndarray, place: np.ndarray, found: np.ndarray, width: int) -> pd.DataFrame:
+    """One row for each bucket: the documents with shingles there, their set sizes and counts, and the shingles.
 
-    Sets that were met before in the same task are skipped.
+    `bucket`, `place` (position of the document) and `found` have an entry per shingle,
+    of which the lower `width` bytes are kept.
     """
+    rows, order = [], np.lexsort((place, bucket))
+    for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else ():
+        who, counts = np.unique(place[part], return_counts=True)
+        kept = found[part].view(np.uint8).reshape(-1, 8)[:, :width]
+        rows.append((bucket[part[0]], ids[who].tobytes(), sizes[who].tobytes(), counts.astype(np.int32).tobytes(), kept.tobytes()))
+    return pd.DataFrame(rows, columns=["bucket", "ids", "sizes", "counts", "shingles"])
+
+
+def _unpacked(rows: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids and set sizes of the rows' documents, and for each shingle its document's position and itself."""
+    ids, sizes, counts = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("ids", np.int64), ("sizes", np.int32), ("counts", np.int32)))
+    kept = np.frombuffer(b"".join(rows["shingles"]), np.uint8).reshape(-1, width)
+    found = np.zeros((len(kept), 8), np.uint8)
+    found[:, :width] = kept
+    return ids, sizes, np.repeat(np.arange(len(ids), dtype=np.int32), counts), found.view(np.int64).ravel()
+
+
+def _dealt_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
+    """All shingles, dealt into buckets by hash. Sets that were met before in the same task are skipped."""
+
+    def packed(ids: list[int], sets: list[np.ndarray]) -> pd.DataFrame:
+        sizes, found = np.array([len(s) for s in sets], np.int32), np.concatenate(sets) >> np.uint64(64 - SHINGLE_BITS)
+        place = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
+        return _packed((found % np.uint64(buckets)).astype(np.int32), np.array(ids, np.int64), sizes, place, found, SHINGLE_BYTES)
 
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         met: set[tuple[int, int]] = set()
+        ids, sets, held = [], [], 0
         for batch in batches:
-            ids, sets = [], []
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
                 found = shingles(text, words)
-                if len(found) and (sign := _signature(found)) not in met:
-                    met.add(sign)
-                    ids.append(doc)
-                    sets.append(found)
-            if not sets:
-                continue
-            sizes = np.array([len(s) for s in sets], np.int32)
-            every = np.concatenate(sets) >> np.uint64(64 - SHINGLE_BITS)
-            place = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
-            bucket = (every % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            rows = []
-            for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-                who, counts = np.unique(place[part], return_counts=True)
-                packed = every[part].view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES]
-                rows.append((bucket[part[0]], np.array(ids, np.int64)[who].tobytes(), sizes[who].tobytes(), counts.astype(np.int32).tobytes(), packed.tobytes()))
-            yield pd.DataFrame(rows, columns=["bucket", "ids", "sizes", "counts", "packed"])
-
-    return docs.mapInPandas(dealt, "bucket int, ids binary, sizes binary, counts binary, packed binary")
-
-
-def _shared(bucket: pd.DataFrame) -> pd.DataFrame:
-    """Each document's shingles that other documents hold too, with that number of documents on top."""
-    ids, sizes, counts = (np.frombuffer(b"".join(bucket[c]), t) for c, t in (("ids", np.int64), ("sizes", np.int32), ("counts", np.int32)))
-    packed = np.frombuffer(b"".join(bucket["packed"]), np.uint8).reshape(-1, SHINGLE_BYTES)
-    wide = np.zeros((len(packed), 8), np.uint8)
-    wide[:, :SHINGLE_BYTES] = packed
-    every, place = wide.view(np.int64).ravel(), np.repeat(np.arange(len(ids), dtype=np.int32), counts)
-    order = np.argsort(every, kind="stable")
-    every, place = every[order], place[order]
-    starts = np.flatnonzero(np.r_[True, every[1:] != every[:-1]])
-    held = np.diff(np.r_[starts, len(every)])
+                if not len(found) or (sign := _signature(found)) in met:
+                    continue
+                met.add(sign)
+                ids.append(doc)
+                sets.append(found)
+                held += len(found)
+                if held >= BLOCK_SHINGLES:
+                    yield packed(ids, sets)
+                    ids, sets, held = [], [], 0
+        if sets:
+            yield packed(ids, sets)
+
+    return docs.mapInPandas(dealt, PACKED)
+
+
+def _shared(rows: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """The bucket's shingles that several documents hold, with their number on top, dealt anew by document."""
+    ids, sizes, place, found = _unpacked(rows, SHINGLE_BYTES)
+    order = np.argsort(found, kind="stable")
+    found, place = found[order], place[order]
+    starts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
+    held = np.diff(np.r_[starts, len(found)])
     held = np.repeat(held, held)
-    every, place = (every | np.minimum(held, (1 << 15) - 1) << SHINGLE_BITS)[held > 1], place[held > 1]
-    order = np.argsort(place, kind="stable")
-    every, place = every[order], place[order]
-    cuts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]]) if len(place) else np.empty(0, int)
-    parts = [p.tobytes() for p in np.split(every, cuts[1:])] if len(cuts) else []
-    return pd.DataFrame({"doc_id": ids[place[cuts]], "size": sizes[place[cuts]], "part": parts})
+    ranked, place = (found | np.minimum(held, (1 << 15) - 1) << SHINGLE_BITS)[held > 1], place[held > 1]
+    bucket = (_mixed(ids.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+    return _packed(bucket[place], ids, sizes, place, ranked, 8)
+
+
+def _promising(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The documents that share enough of their shingles, with those shingles."""
+    ids, sizes, place, found = _unpacked(rows, 8)
+    order = np.argsort(ids[place], kind="stable")
+    found, place = found[order], place[order]
+    cuts = np.flatnonzero(np.r_[True, np.diff(ids[place]) != 0]) if len(place) else np.empty(0, int)
+    own, size = np.split(found, cuts[1:]), sizes[place[cuts]]
+    rows = [(int(i), int(n), len(s), s.tobytes()) for i, n, s in zip(ids[place[cuts]], size, own) if 100 * len(s) >= percent * n]
+    return pd.DataFrame(rows, columns=["doc_id", "size", "shared", "shingles"])
 
 
 def _prefixes(candidates: DataFrame, percent: int) -> DataFrame:
@@ -140,15 +166,15 @@ def _prefixes(candidates: DataFrame, percent: int) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, size, parts in zip(batch["doc_id"], batch["size"], batch["parts"], strict=True):
-                own = np.frombuffer(b"".join(parts), np.int64)
+            for doc, size, shared in zip(batch["doc_id"], batch["size"], batch["shingles"], strict=True):
+                own = np.frombuffer(shared, np.int64)
                 length = len(own) - -(-percent * size // 100) + 1
                 for order in range(ORDERS):
                     ranks = _mixed(own.astype(np.uint64) + np.uint64(order))
                     first = own[np.lexsort((ranks, own >> SHINGLE_BITS))[:length]]
                     yield pd.DataFrame({"order": order, "shingle": first, "doc_id": doc})
 
-    return candidates.select("doc_id", "size", "parts").mapInPandas(cut, "order int, shingle long, doc_id long")
+    return candidates.select("doc_id", "size", "shingles").mapInPandas(cut, "order int, shingle long, doc_id long")
 
 
 def _compare(block: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -156,12 +182,12 @@ def _compare(block: pd.DataFrame, percent: int) -> pd.DataFrame:
     here, there = block[block["side"] == 0], block[block["side"] == 1]
     close = np.zeros((len(here), len(there)), dtype=bool)
     if close.size:
-        sets = [np.frombuffer(b"".join(p), np.int64) for p in there["parts"]]
+        sets = [np.frombuffer(s, np.int64) for s in there["shingles"]]
         held, who = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
         order = np.argsort(held, kind="stable")
         held, who, sizes = held[order], who[order], there["size"].to_numpy().astype(np.int64)
-        for i, (size, parts) in enumerate(zip(here["size"], here["parts"], strict=True)):
-            own = np.frombuffer(b"".join(parts), np.int64)
+        for i, (size, shared) in enumerate(zip(here["size"], here["shingles"], strict=True)):
+            own = np.frombuffer(shared, np.int64)
             low, high = np.searchsorted(held, own, "left"), np.searchsorted(held, own, "right")
             met = np.arange((high - low).sum()) + np.repeat(low - np.r_[0, np.cumsum(high - low)[:-1]], high - low)
             common = np.bincount(who[met], minlength=len(sets))
@@ -173,9 +199,9 @@ def _candidates(docs: DataFrame, distinct: DataFrame, words: int, percent: int)
     """Documents that share enough shingles with others, once for each distinct set."""
     total = distinct.agg(F.sum("size")).first()[0] or 0
     buckets = max(total // BUCKET_SHINGLES + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    parts = _dealt_shingles(docs, words, buckets).groupBy("bucket").applyInPandas(_shared, "doc_id long, size int, part binary")
-    whole = parts.groupBy("doc_id", "size").agg(F.collect_list("part").alias("parts"), (F.sum(F.octet_length("part")) / 8).alias("shared"))
-    return whole.where(100 * F.col("shared") >= percent * F.col("size")).join(distinct.select("doc_id", "copies"), "doc_id")
+    shared = _dealt_shingles(docs, words, buckets).groupBy("bucket").applyInPandas(lambda rows: _shared(rows, buckets), PACKED)
+    whole = shared.groupBy("bucket").applyInPandas(lambda rows: _promising(rows, percent), "doc_id long, size int, shared int, shingles binary")
+    return whole.join(distinct.select("doc_id", "copies"), "doc_id")
 
 
 def _cells(candidates: DataFrame, percent: int) -> DataFrame:
@@ -203,7 +229,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     cells = (candidates.agg(F.sum(load)).first()[0] or 0) // BLOCK_SHINGLES + 1
     heavy = grouped.groupBy("group").agg((F.sum("load") * 4 > BLOCK_SHINGLES).alias("heavy"), F.count("*").alias("members")).where("members > 1")
     placed = grouped.join(heavy, "group").withColumn("cell", F.when(F.col("heavy"), F.col("group")).otherwise(F.pmod("group", F.lit(int(cells)))))
-    blocks = crossed_blocks(placed.select("cell", "doc_id", "size", "copies", "parts", "load"), ["cell"], "doc_id", F.col("load"), BLOCK_SHINGLES)
+    blocks = crossed_blocks(placed.select("cell", "doc_id", "size", "copies", "shingles", "load"), ["cell"], "doc_id", F.col("load"), BLOCK_SHINGLES)
     found = stored(blocks.groupBy("cell", "i", "j").applyInPandas(lambda b: _compare(b, percent), FOUND), "links")
 
     near = found.groupBy(F.col("a").alias("doc_id")).agg(F.sum("neighbours").alias("neighbours"))
