@@ -47,7 +47,7 @@ def byte_symbols() -> list[str]:
 
 
 class _Remembered(dict):
-    """Chunk to encoded ids; starts anew when it is full."""
+    """Word or chunk to encoded ids; starts anew when it is full."""
 
     def __init__(self, encode, limit: int):
         super().__init__()
@@ -88,6 +88,7 @@ class PrefixEncoder:
             self.endings.add_word(form, (i, len(form)))
         self.endings.make_automaton()
         self._pairs: dict[tuple[int, int], bool] = {}
+        self._words = _Remembered(lambda word: np.array(self.encode_word(word), dtype="<u4").tobytes(), CACHE_CHUNKS)
         self._chunks = _Remembered(self._encode_chunk, CACHE_CHUNKS)
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -140,8 +141,7 @@ class PrefixEncoder:
         return ids[::-1]
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        ids = [i for word in self.pattern.findall(chunk) for i in self.encode_word(word)]
-        return np.array(ids, dtype="<u4").tobytes()
+        return b"".join(map(self._words.__getitem__, self.pattern.findall(chunk)))
 
     def _encode_plain(self, text: str) -> bytes:
         if not text.isascii():
