@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading or trailing Unicode space separators (ordinary and no-break spaces).
-# Tabs and newlines are not space separators and stay.
-EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+$"
+# Tabs and newlines are not space separators and stay, and so do spaces before a final newline.
+EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+\z"
 
 
 def trim_spaces_or_null(value: Column) -> Column:

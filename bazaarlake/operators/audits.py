@@ -11,9 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlake.functions.metrics import TOTAL
-from bazaarlake.functions.sqltext import with_views
-from bazaarlake.operators.marts import MART_VIEWS
-from bazaarlake.operators.partners import PARTNER_VIEWS
 
 RECONCILE_TOLERANCE = "0.01"
 
@@ -65,32 +62,3 @@ def seller_delivery_lead_time(partner_orders: DataFrame, dim_sellers: DataFrame)
     return g.join(known, on="seller_id", how="left_semi").select(
         "seller_id", "order_month", "delivered_orders", "median_delivery_days", "p75_delivery_days", "max_delivery_days"
     )
-
-
-# Reference SQL (DuckDB).
-
-PAYMENT_RECONCILIATION_BODY = """SELECT order_id, item_total, payment_total, difference,
-  CASE WHEN item_total IS NULL THEN 'no_items' WHEN payment_total IS NULL THEN 'no_payments'
-       WHEN abs(difference) <= 0.01 THEN 'matched' WHEN difference > 0 THEN 'overpaid' ELSE 'underpaid' END AS status
-FROM (
-  SELECT coalesce(i.order_id, p.order_id) AS order_id, i.item_total, p.payment_total,
-         CAST(p.payment_total - i.item_total AS DECIMAL(38,2)) AS difference
-  FROM (SELECT order_id, CAST(sum(price + freight_value) AS DECIMAL(38,2)) AS item_total FROM stg_order_items GROUP BY order_id) i
-  FULL OUTER JOIN (SELECT order_id, CAST(sum(payment_value) AS DECIMAL(38,2)) AS payment_total FROM stg_payments GROUP BY order_id) p
-    ON i.order_id = p.order_id
-) t WHERE order_id IN (SELECT order_id FROM stg_orders)"""
-
-SELLER_DELIVERY_LEAD_TIME_BODY = """SELECT seller_id, order_month, count(*) AS delivered_orders,
-  quantile_cont(CAST(delivery_days AS DOUBLE), 0.5) AS median_delivery_days,
-  quantile_cont(CAST(delivery_days AS DOUBLE), 0.75) AS p75_delivery_days,
-  max(delivery_days) AS max_delivery_days
-FROM partner_order_performance
-WHERE is_delivered = 1 AND delivery_days IS NOT NULL AND seller_id IN (SELECT seller_id FROM dim_sellers)
-GROUP BY seller_id, order_month"""
-
-PAYMENT_RECONCILIATION_SQL = with_views(
-    MART_VIEWS["fact_order_items"][:-1] + MART_VIEWS["fact_payments"][:-1], PAYMENT_RECONCILIATION_BODY
-)
-SELLER_DELIVERY_LEAD_TIME_SQL = with_views(
-    PARTNER_VIEWS["partner_order_performance"] + MART_VIEWS["dim_sellers"], SELLER_DELIVERY_LEAD_TIME_BODY
-)

@@ -17,9 +17,7 @@ from bazaarlake.functions.metrics import (
     round2,
     safe_ratio,
 )
-from bazaarlake.functions.sqltext import with_views
-from bazaarlake.operators.marts import MART_VIEWS
-from bazaarlake.operators.partners import PARTNER_VIEWS, SEGMENTS
+from bazaarlake.operators.partners import SEGMENTS
 from bazaarlake.operators.ranking import global_row_number
 
 
@@ -222,124 +220,3 @@ def repeat_customers_by_seller(partner_orders: DataFrame, dim_customers: DataFra
         "repeat_customer_count",
         safe_ratio(F.col("repeat_customer_count"), F.col("customer_count")).alias("repeat_customer_rate"),
     )
-
-
-# Reference SQL (DuckDB).
-
-
-def _pct_sql(p: str, q: str) -> str:
-    """100 * p / q rounded exactly to 2 places for non-negative integers."""
-    return (
-        f"CASE WHEN ({q}) <> 0 THEN CAST(((20000 * CAST({p} AS HUGEINT) + CAST({q} AS HUGEINT)) "
-        f"// (2 * CAST({q} AS HUGEINT))) AS DOUBLE) / 100 END"
-    )
-
-
-def _round2_sql(x: str) -> str:
-    return f"CAST(round(CAST({x} AS DECIMAL(38,12)), 2) AS DOUBLE)"
-
-
-EXECUTIVE_KPIS_BODY = "SELECT * FROM partner_kpi_summary"
-
-REVENUE_CONCENTRATION_BODY = f"""SELECT {_pct_sql("top_cents", "total_cents")} AS top_10_percent_partner_revenue_share
-FROM (
-  SELECT CAST(sum(CASE WHEN rn <= (n + 9) // 10 THEN item_revenue END) * 100 AS HUGEINT) AS top_cents,
-         CAST(sum(item_revenue) * 100 AS HUGEINT) AS total_cents
-  FROM (
-    SELECT item_revenue, row_number() OVER (ORDER BY item_revenue DESC, seller_id) AS rn,
-           count(*) OVER () AS n
-    FROM partner_scorecard
-  ) r
-) t"""
-
-TOP_DECILE_PARTNERS_BODY = """SELECT seller_id, CAST(rn AS INTEGER) AS revenue_rank, item_revenue, partner_segment,
-  CAST(item_revenue * 100 AS DOUBLE) / nullif(CAST(total AS DOUBLE), 0) AS revenue_share_percentage
-FROM (
-  SELECT seller_id, item_revenue, partner_segment,
-         row_number() OVER (ORDER BY item_revenue DESC, seller_id) AS rn,
-         count(*) OVER () AS n, sum(item_revenue) OVER () AS total
-  FROM partner_scorecard
-) r WHERE rn <= (n + 9) // 10"""
-
-_STATUS_SQL = "CASE WHEN is_late = 1 THEN 'Late' WHEN is_late = 0 THEN 'On time' ELSE 'Unknown' END"
-
-DELIVERY_EXPERIENCE_BODY = f"""SELECT delivery_status, partner_orders,
-  {_round2_sql("score")} AS average_review_score,
-  {_pct_sql("low", "partner_orders")} AS low_review_percentage
-FROM (
-  SELECT {_STATUS_SQL} AS delivery_status, count(*) AS partner_orders, avg(review_score) AS score,
-         sum(is_low_review) AS low
-  FROM partner_order_performance WHERE is_delivered = 1 GROUP BY 1
-) g ORDER BY delivery_status"""
-
-DELIVERY_EXPERIENCE_BY_MONTH_BODY = f"""SELECT order_month, {_STATUS_SQL} AS delivery_status, count(*) AS partner_orders,
-  avg(review_score) AS average_review_score,
-  CAST(100 * sum(is_low_review) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS low_review_percentage
-FROM partner_order_performance WHERE is_delivered = 1 GROUP BY 1, 2"""
-
-SEGMENT_DISTRIBUTION_BODY = f"""SELECT partner_segment, partners, CAST(round(item_revenue, 2) AS DECIMAL(38,2)) AS item_revenue,
-  {_pct_sql("rev_cents", "total_cents")} AS revenue_share_percentage,
-  {_round2_sql("100 * late_sum / nullif(CAST(late_n AS DOUBLE), 0)")} AS average_late_delivery_percentage,
-  {_round2_sql("score")} AS average_review_score
-FROM (
-  SELECT *, CAST(item_revenue * 100 AS HUGEINT) AS rev_cents,
-         CAST(sum(item_revenue) OVER () * 100 AS HUGEINT) AS total_cents
-  FROM (
-    SELECT partner_segment, count(*) AS partners, CAST(sum(item_revenue) AS DECIMAL(38,2)) AS item_revenue,
-           sum(late_delivery_rate) AS late_sum, count(late_delivery_rate) AS late_n,
-           avg(average_review_score) AS score
-    FROM partner_scorecard GROUP BY partner_segment
-  ) g
-) t ORDER BY item_revenue DESC"""
-
-MONTHLY_PORTFOLIO_TREND_BODY = f"""SELECT order_month, partner_orders, CAST(round(item_revenue, 2) AS DECIMAL(38,2)) AS item_revenue,
-  {_pct_sql("cancelled", "partner_orders")} AS cancellation_percentage,
-  {_pct_sql("late", "delivered")} AS late_delivery_percentage,
-  {_round2_sql("weight / nullif(CAST(reviewed AS DOUBLE), 0)")} AS weighted_average_review_score
-FROM (
-  SELECT order_month, CAST(sum(order_count) AS BIGINT) AS partner_orders,
-         CAST(sum(item_revenue) AS DECIMAL(38,2)) AS item_revenue,
-         sum(cancelled_orders) AS cancelled, sum(late_orders) AS late, sum(delivered_orders) AS delivered,
-         sum(average_review_score * reviewed_orders) AS weight, sum(reviewed_orders) AS reviewed
-  FROM partner_monthly_performance GROUP BY order_month
-) g ORDER BY order_month"""
-
-AT_RISK_PARTNER_QUEUE_BODY = """SELECT s.seller_id, s.seller_city, s.seller_state, s.order_count, s.item_revenue,
-  s.cancellation_rate, s.late_delivery_rate, s.average_review_score,
-  CASE WHEN s.cancellation_rate > b.cancellation_rate_p75 THEN 1 ELSE 0 END AS cancellation_breach,
-  CASE WHEN s.late_delivery_rate > b.late_delivery_rate_p75 THEN 1 ELSE 0 END AS late_breach,
-  CASE WHEN s.average_review_score < b.review_score_p25 THEN 1 ELSE 0 END AS review_breach
-FROM partner_scorecard s CROSS JOIN portfolio_benchmarks b WHERE s.partner_segment = 'At risk'"""
-
-REVIEWS_BEFORE_PURCHASE_BODY = """SELECT DISTINCT r.review_key, r.order_id, o.order_status, o.order_purchase_at, r.review_creation_at
-FROM stg_reviews r JOIN stg_orders o ON r.order_id = o.order_id
-WHERE r.review_creation_at < o.order_purchase_at"""
-
-EXECUTIVE_KPIS_SQL = with_views(PARTNER_VIEWS["partner_kpi_summary"], EXECUTIVE_KPIS_BODY)
-REVENUE_CONCENTRATION_SQL = with_views(PARTNER_VIEWS["partner_scorecard"], REVENUE_CONCENTRATION_BODY)
-TOP_DECILE_PARTNERS_SQL = with_views(PARTNER_VIEWS["partner_scorecard"], TOP_DECILE_PARTNERS_BODY)
-DELIVERY_EXPERIENCE_SQL = with_views(PARTNER_VIEWS["partner_order_performance"], DELIVERY_EXPERIENCE_BODY)
-DELIVERY_EXPERIENCE_BY_MONTH_SQL = with_views(
-    PARTNER_VIEWS["partner_order_performance"], DELIVERY_EXPERIENCE_BY_MONTH_BODY
-)
-SEGMENT_DISTRIBUTION_SQL = with_views(PARTNER_VIEWS["partner_scorecard"], SEGMENT_DISTRIBUTION_BODY)
-MONTHLY_PORTFOLIO_TREND_SQL = with_views(PARTNER_VIEWS["partner_monthly_performance"], MONTHLY_PORTFOLIO_TREND_BODY)
-AT_RISK_PARTNER_QUEUE_SQL = with_views(PARTNER_VIEWS["partner_scorecard"], AT_RISK_PARTNER_QUEUE_BODY)
-REVIEWS_BEFORE_PURCHASE_SQL = with_views(
-    MART_VIEWS["fact_reviews"][:-1], REVIEWS_BEFORE_PURCHASE_BODY
-)
-
-REPEAT_CUSTOMERS_BY_SELLER_BODY = """SELECT seller_id, count(*) AS customer_count,
-  count(*) FILTER (WHERE n >= 2) AS repeat_customer_count,
-  CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS repeat_customer_rate
-FROM (
-  SELECT p.seller_id, c.customer_unique_id, count(DISTINCT p.order_id) AS n
-  FROM partner_order_performance p JOIN dim_customers c ON p.customer_id = c.customer_id
-  WHERE p.seller_id IN (SELECT seller_id FROM dim_sellers)
-  GROUP BY p.seller_id, c.customer_unique_id
-) g GROUP BY seller_id"""
-
-REPEAT_CUSTOMERS_BY_SELLER_SQL = with_views(
-    PARTNER_VIEWS["partner_order_performance"] + MART_VIEWS["dim_customers"] + MART_VIEWS["dim_sellers"],
-    REPEAT_CUSTOMERS_BY_SELLER_BODY,
-)

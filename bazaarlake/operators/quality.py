@@ -15,10 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlake.functions.metrics import TOTAL
-from bazaarlake.functions.sqltext import with_views
-from bazaarlake.operators.partners import PARTNER_VIEWS, SEGMENTS
-from bazaarlake.operators.staging import STAGING_VIEWS
-from bazaarlake.operators.marts import MART_VIEWS
+from bazaarlake.operators.partners import SEGMENTS
 
 # The declared checks: (model, columns) that must not be NULL.
 NOT_NULL_CHECKS: list[tuple[str, list[str]]] = [
@@ -287,105 +284,3 @@ def enforce_quality_gate(report: DataFrame) -> None:
     failures = [tuple(r) for r in bad.collect()]
     if failures:
         raise QualityGateError(failures)
-
-
-# Reference SQL (DuckDB), generated from the declared checks.
-
-_ALL_VIEWS = (
-    PARTNER_VIEWS["partner_kpi_summary"]
-    + PARTNER_VIEWS["partner_monthly_performance"]
-    + MART_VIEWS["dim_customers"]
-    + MART_VIEWS["dim_products"]
-    + MART_VIEWS["dim_date"]
-    + MART_VIEWS["fact_payments"]
-    + STAGING_VIEWS["stg_category_translation"]
-)
-
-
-def _sql_text(column: str) -> str:
-    return f"CAST({column} AS VARCHAR)"
-
-
-CHECK_NOT_NULL_BODY = "\nUNION ALL\n".join(
-    f"SELECT '{m}' AS model_name, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS failures FROM {m}"
-    for m, cols in NOT_NULL_CHECKS
-    for c in cols
-)
-
-CHECK_UNIQUE_BODY = "\nUNION ALL\n".join(
-    f"SELECT '{m}' AS model_name, '{c}' AS column_name, {_sql_text(c)} AS value, count(*) AS occurrences "
-    f"FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
-    for m, c in UNIQUE_CHECKS
-)
-
-CHECK_RELATIONSHIPS_BODY = "\nUNION ALL\n".join(
-    f"SELECT '{c}' AS model_name, '{cc}' AS column_name, {_sql_text('x.' + cc)} AS value, count(*) AS failing_rows "
-    f"FROM {c} x WHERE x.{cc} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{pc} = x.{cc}) GROUP BY x.{cc}"
-    for c, cc, p, pc in RELATIONSHIP_CHECKS
-)
-
-_ACCEPTED_LIST = ", ".join(f"'{v}'" for v in SEGMENTS)
-
-CHECK_ACCEPTED_VALUES_BODY = f"""SELECT partner_segment AS value, count(*) AS occurrences FROM partner_scorecard
-WHERE partner_segment IS NOT NULL AND partner_segment NOT IN ({_ACCEPTED_LIST}) GROUP BY partner_segment"""
-
-CHECK_NON_NEGATIVE_PAYMENTS_BODY = "SELECT * FROM fact_payments WHERE payment_value < 0"
-
-CHECK_REVIEW_BEFORE_ORDER_BUDGET_BODY = f"""SELECT count(*) AS anomaly_count FROM fact_reviews
-WHERE review_creation_at < CAST(order_date AS TIMESTAMP) HAVING count(*) > {REVIEW_BEFORE_ORDER_BUDGET}"""
-
-CHECK_RATES_IN_RANGE_BODY = """SELECT partner_month_key, cancellation_rate, late_delivery_rate, review_coverage_rate, low_review_rate
-FROM partner_monthly_performance
-WHERE cancellation_rate NOT BETWEEN 0 AND 1 OR late_delivery_rate NOT BETWEEN 0 AND 1
-   OR review_coverage_rate NOT BETWEEN 0 AND 1 OR low_review_rate NOT BETWEEN 0 AND 1"""
-
-CHECK_REVENUE_RECONCILES_BODY = """SELECT s.source_revenue, p.partner_revenue
-FROM (SELECT CAST(round(sum(price), 2) AS DECIMAL(38,2)) AS source_revenue FROM fact_order_items) s
-CROSS JOIN (SELECT CAST(round(sum(item_revenue), 2) AS DECIMAL(38,2)) AS partner_revenue FROM partner_order_performance) p
-WHERE abs(s.source_revenue - p.partner_revenue) > 0.01"""
-
-PROFILE_REVIEW_ID_REUSE_BODY = """SELECT review_id, count(DISTINCT order_id) AS order_count FROM stg_reviews
-WHERE order_id IS NOT NULL GROUP BY review_id HAVING count(DISTINCT order_id) >= 2"""
-
-_GATE_PARTS = (
-    [
-        f"SELECT '{m}' AS model_name, 'not_null' AS check_kind, '{c}' AS column_name, "
-        f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS failures FROM {m}"
-        for m, cols in NOT_NULL_CHECKS
-        for c in cols
-    ]
-    + [
-        f"SELECT '{m}', 'unique', '{c}', CAST(count(*) AS BIGINT) FROM "
-        f"(SELECT {c} FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1) d"
-        for m, c in UNIQUE_CHECKS
-    ]
-    + [
-        f"SELECT '{c}', 'relationships', '{cc}', CAST(count(*) AS BIGINT) FROM {c} x "
-        f"WHERE x.{cc} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{pc} = x.{cc})"
-        for c, cc, p, pc in RELATIONSHIP_CHECKS
-    ]
-    + [f"SELECT 'partner_scorecard', 'accepted_values', 'partner_segment', CAST(count(*) AS BIGINT) FROM ({CHECK_ACCEPTED_VALUES_BODY}) a"]
-    + [
-        f"SELECT 'fact_payments', 'custom', 'non_negative_payments', CAST(count(*) AS BIGINT) FROM ({CHECK_NON_NEGATIVE_PAYMENTS_BODY}) a",
-        f"SELECT 'fact_reviews', 'custom', 'review_before_order_budget', CAST(count(*) AS BIGINT) FROM ({CHECK_REVIEW_BEFORE_ORDER_BUDGET_BODY}) a",
-        f"SELECT 'partner_monthly_performance', 'custom', 'rates_in_range', CAST(count(*) AS BIGINT) FROM ({CHECK_RATES_IN_RANGE_BODY}) a",
-        f"SELECT 'partner_order_performance', 'custom', 'revenue_reconciles', CAST(count(*) AS BIGINT) FROM ({CHECK_REVENUE_RECONCILES_BODY}) a",
-    ]
-)
-
-QUALITY_GATE_BODY = (
-    "SELECT model_name, check_kind, column_name, failures, CASE WHEN failures = 0 THEN 'PASS' ELSE 'ERROR' END AS status FROM (\n"
-    + "\nUNION ALL\n".join(_GATE_PARTS)
-    + "\n) g"
-)
-
-CHECK_NOT_NULL_SQL = with_views(_ALL_VIEWS, CHECK_NOT_NULL_BODY)
-CHECK_UNIQUE_SQL = with_views(_ALL_VIEWS, CHECK_UNIQUE_BODY)
-CHECK_RELATIONSHIPS_SQL = with_views(_ALL_VIEWS, CHECK_RELATIONSHIPS_BODY)
-CHECK_ACCEPTED_VALUES_SQL = with_views(PARTNER_VIEWS["partner_scorecard"], CHECK_ACCEPTED_VALUES_BODY)
-CHECK_NON_NEGATIVE_PAYMENTS_SQL = with_views(MART_VIEWS["fact_payments"], CHECK_NON_NEGATIVE_PAYMENTS_BODY)
-CHECK_REVIEW_BEFORE_ORDER_BUDGET_SQL = with_views(MART_VIEWS["fact_reviews"], CHECK_REVIEW_BEFORE_ORDER_BUDGET_BODY)
-CHECK_RATES_IN_RANGE_SQL = with_views(PARTNER_VIEWS["partner_monthly_performance"], CHECK_RATES_IN_RANGE_BODY)
-CHECK_REVENUE_RECONCILES_SQL = with_views(PARTNER_VIEWS["partner_order_performance"], CHECK_REVENUE_RECONCILES_BODY)
-PROFILE_REVIEW_ID_REUSE_SQL = with_views(STAGING_VIEWS["stg_reviews"], PROFILE_REVIEW_ID_REUSE_BODY)
-QUALITY_GATE_SQL = with_views(_ALL_VIEWS, QUALITY_GATE_BODY)

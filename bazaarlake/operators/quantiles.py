@@ -2,9 +2,10 @@
 
 The q-quantile of n sorted values x0 <= ... <= x(n-1) is
 x[floor(h)] + (h - floor(h)) * (x[ceil(h)] - x[floor(h)]) with h = (n - 1) q.
-All requested columns are stacked into (metric, value) rows, numbered in one
-range-partitioned pass (`ranking.global_row_number`), and only the two rows at
-positions floor(h) and ceil(h) of each metric are kept. Decimal columns are
+All requested columns are stacked into (metric, value) rows and counted by value, so
+that a value most rows share is one row. The counts are summed up in order
+(`ranking.global_running_total`), and only the values that cover positions floor(h)
+and ceil(h) of each metric are kept. Decimal columns are
 interpolated in exact decimal arithmetic, others in double.
 """
 
@@ -12,11 +13,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from bazaarlake.operators.ranking import global_row_number
+from bazaarlake.operators.ranking import global_running_total
 
 EXACT = "decimal(38,10)"
 
@@ -34,10 +35,11 @@ def exact_quantiles(df: DataFrame, specs: list[tuple[str, str, float]]) -> DataF
         dbl = F.lit(None).cast("double") if decimal_input[i] else F.col(col).cast("double")
         entries.append(F.struct(F.lit(i).alias("_m"), dec.alias("_d"), dbl.alias("_x")))
     stacked = df.select(F.inline(F.array(*entries))).where(F.col("_d").isNotNull() | F.col("_x").isNotNull())
-    ranked = global_row_number(stacked, [F.col("_m"), F.col("_d"), F.col("_x")], name="_rn")
+    counted = stacked.groupBy("_m", "_d", "_x").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = global_running_total(counted, [F.col("_m"), F.col("_d"), F.col("_x")], "_c", "_end")
 
     # One row per metric: how many values it has and where its run of positions starts.
-    per_metric = ranked.groupBy("_m").agg(F.count(F.lit(1)).alias("_n"), F.min("_rn").alias("_first"))
+    per_metric = ranked.groupBy("_m").agg(F.sum("_c").alias("_n"), F.min(F.col("_end") - F.col("_c")).alias("_first"))
     levels_d = F.array(*[F.lit(Decimal(repr(q))).cast(EXACT) for _, _, q in specs])
     levels_x = F.array(*[F.lit(float(q)) for _, _, q in specs])
     h_d = (F.col("_n") - 1).cast(EXACT) * F.element_at(levels_d, F.col("_m") + 1)
@@ -55,13 +57,17 @@ def exact_quantiles(df: DataFrame, specs: list[tuple[str, str, float]]) -> DataF
     )
     # At most one row per requested metric: a bounded broadcast.
     picked = ranked.join(F.broadcast(positions), on="_m", how="inner")
-    pos = F.col("_rn") - F.col("_first")
-    picked = picked.where((pos == F.col("_lo")) | (pos == F.col("_hi")))
+    end = F.col("_end") - F.col("_first")
+
+    def covers(position: str) -> Column:
+        return (end > F.col(position)) & (end - F.col("_c") <= F.col(position))
+
+    picked = picked.where(covers("_lo") | covers("_hi"))
     ends = picked.groupBy("_m", "_frac_d", "_frac_x").agg(
-        F.max(F.when(pos == F.col("_lo"), F.col("_d"))).alias("_lo_d"),
-        F.max(F.when(pos == F.col("_hi"), F.col("_d"))).alias("_hi_d"),
-        F.max(F.when(pos == F.col("_lo"), F.col("_x"))).alias("_lo_x"),
-        F.max(F.when(pos == F.col("_hi"), F.col("_x"))).alias("_hi_x"),
+        F.max(F.when(covers("_lo"), F.col("_d"))).alias("_lo_d"),
+        F.max(F.when(covers("_hi"), F.col("_d"))).alias("_hi_d"),
+        F.max(F.when(covers("_lo"), F.col("_x"))).alias("_lo_x"),
+        F.max(F.when(covers("_hi"), F.col("_x"))).alias("_hi_x"),
     )
     value_d = (F.col("_lo_d") + F.col("_frac_d") * (F.col("_hi_d") - F.col("_lo_d"))).cast(EXACT)
     value_x = F.col("_lo_x") + F.col("_frac_x") * (F.col("_hi_x") - F.col("_lo_x"))

@@ -43,3 +43,20 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     return numbered.withColumn(name, (F.col("_offset") + local + F.lit(1)).cast("bigint")).drop(
         "_part", "_local", "_offset"
     )
+
+
+def global_running_total(df: DataFrame, order: list[Column], weight: str, name: str) -> DataFrame:
+    """Add `name`, the sum of `weight` over this row and all rows before it in `order`.
+
+    As for row numbers: a sum within each range partition, shifted by the sums of
+    the partitions before it.
+    """
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    sums = ranged.groupBy("_part").agg(F.sum(weight).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = F.sum(weight).over(Window.partitionBy("_part").orderBy(*order))
+    return ranged.withColumn("_within", within).join(F.broadcast(offsets), "_part").withColumn(name, F.col("_offset") + F.col("_within")).drop(
+        "_part", "_within", "_offset"
+    )

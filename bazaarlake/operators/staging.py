@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlake.functions.metrics import MONEY, composite_key
-from bazaarlake.functions.sqltext import with_views
 from bazaarlake.functions.text import trim_spaces_or_null
 
 TS = "timestamp_ntz"
@@ -141,78 +140,3 @@ def stg_products(products: DataFrame, translation: DataFrame) -> DataFrame:
         F.coalesce(F.col("_english"), F.lit("unknown")).alias("product_category_name_english"),
         *[whole_number(F.col(c), c).alias(c) for c in SIZE_COLUMNS],
     )
-
-
-# Reference SQL (DuckDB) over the raw tables registered under their own names.
-
-STG_ORDERS_VIEW = """SELECT order_id, customer_id, order_status,
-  CAST(order_purchase_timestamp AS TIMESTAMP) AS order_purchase_at,
-  CAST(order_approved_at AS TIMESTAMP) AS order_approved_at,
-  CAST(order_delivered_carrier_date AS TIMESTAMP) AS order_delivered_carrier_at,
-  CAST(order_delivered_customer_date AS TIMESTAMP) AS order_delivered_customer_at,
-  CAST(order_estimated_delivery_date AS TIMESTAMP) AS order_estimated_delivery_at,
-  CAST(order_purchase_timestamp AS DATE) AS order_purchase_date
-FROM shop_orders WHERE order_id IS NOT NULL"""
-
-STG_ORDER_ITEMS_VIEW = """SELECT order_id, CAST(order_item_id AS INTEGER) AS order_item_id, product_id, seller_id,
-  CAST(shipping_limit_date AS TIMESTAMP) AS shipping_limit_at,
-  CAST(price AS DECIMAL(10,2)) AS price, CAST(freight_value AS DECIMAL(10,2)) AS freight_value
-FROM order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL"""
-
-STG_PAYMENTS_VIEW = """SELECT order_id, CAST(payment_sequential AS INTEGER) AS payment_sequential,
-  coalesce(payment_type, 'unknown') AS payment_type,
-  CAST(payment_installments AS INTEGER) AS payment_installments,
-  CAST(payment_value AS DECIMAL(10,2)) AS payment_value
-FROM payments WHERE order_id IS NOT NULL"""
-
-STG_REVIEWS_VIEW = r"""SELECT review_id || '-' || order_id AS review_key, review_id, order_id,
-  CAST(review_score AS INTEGER) AS review_score,
-  nullif(regexp_replace(review_comment_title, '^\p{Zs}+|\p{Zs}+$', '', 'g'), '') AS review_comment_title,
-  nullif(regexp_replace(review_comment_message, '^\p{Zs}+|\p{Zs}+$', '', 'g'), '') AS review_comment_message,
-  CAST(review_creation_date AS TIMESTAMP) AS review_creation_at,
-  CAST(review_answer_timestamp AS TIMESTAMP) AS review_answered_at
-FROM reviews WHERE review_id IS NOT NULL AND order_id IS NOT NULL"""
-
-STG_CUSTOMERS_VIEW = """SELECT customer_id, customer_unique_id, CAST(customer_zip_code_prefix AS VARCHAR) AS customer_zip_code_prefix,
-  customer_city, upper(customer_state) AS customer_state
-FROM customers WHERE customer_id IS NOT NULL"""
-
-STG_SELLERS_VIEW = """SELECT seller_id, CAST(seller_zip_code_prefix AS VARCHAR) AS seller_zip_code_prefix,
-  seller_city, upper(seller_state) AS seller_state
-FROM sellers WHERE seller_id IS NOT NULL"""
-
-STG_CATEGORY_TRANSLATION_VIEW = """SELECT product_category_name, product_category_name_english
-FROM category_translation WHERE product_category_name IS NOT NULL"""
-
-STG_PRODUCTS_VIEW = """SELECT p.product_id,
-  coalesce(p.product_category_name, 'unknown') AS product_category_name,
-  coalesce(t.product_category_name_english, 'unknown') AS product_category_name_english,
-  CAST(round(CAST(p.product_weight_g AS DECIMAL(38,6))) AS INTEGER) AS product_weight_g,
-  CAST(round(CAST(p.product_length_cm AS DECIMAL(38,6))) AS INTEGER) AS product_length_cm,
-  CAST(round(CAST(p.product_height_cm AS DECIMAL(38,6))) AS INTEGER) AS product_height_cm,
-  CAST(round(CAST(p.product_width_cm AS DECIMAL(38,6))) AS INTEGER) AS product_width_cm
-FROM products p LEFT JOIN stg_category_translation t ON p.product_category_name = t.product_category_name
-WHERE p.product_id IS NOT NULL"""
-
-STAGING_VIEWS: dict[str, list[tuple[str, str]]] = {
-    "stg_orders": [("stg_orders", STG_ORDERS_VIEW)],
-    "stg_order_items": [("stg_order_items", STG_ORDER_ITEMS_VIEW)],
-    "stg_payments": [("stg_payments", STG_PAYMENTS_VIEW)],
-    "stg_reviews": [("stg_reviews", STG_REVIEWS_VIEW)],
-    "stg_customers": [("stg_customers", STG_CUSTOMERS_VIEW)],
-    "stg_sellers": [("stg_sellers", STG_SELLERS_VIEW)],
-    "stg_category_translation": [("stg_category_translation", STG_CATEGORY_TRANSLATION_VIEW)],
-    "stg_products": [
-        ("stg_category_translation", STG_CATEGORY_TRANSLATION_VIEW),
-        ("stg_products", STG_PRODUCTS_VIEW),
-    ],
-}
-
-STG_ORDERS_SQL = STG_ORDERS_VIEW
-STG_ORDER_ITEMS_SQL = STG_ORDER_ITEMS_VIEW
-STG_PAYMENTS_SQL = STG_PAYMENTS_VIEW
-STG_REVIEWS_SQL = STG_REVIEWS_VIEW
-STG_CUSTOMERS_SQL = STG_CUSTOMERS_VIEW
-STG_SELLERS_SQL = STG_SELLERS_VIEW
-STG_CATEGORY_TRANSLATION_SQL = STG_CATEGORY_TRANSLATION_VIEW
-STG_PRODUCTS_SQL = with_views(STAGING_VIEWS["stg_products"][:1], STG_PRODUCTS_VIEW)

@@ -2,9 +2,8 @@
 
 Landing puts every row of an order (items, payments, reviews and the order
 itself) in that order's purchase month, so a reloaded month changes only the
-seller-order rows of orders in that month. Those rows are recomputed from the
-raw partitions of the changed months (partition pruning keeps the scan to
-them); all other rows are kept from the previous table.
+seller-order rows of orders in that month. Those rows are recomputed; all other
+rows are kept from the previous table.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bazaarlake.plans.warehouse import Warehouse
 from bazaarlake.sources.landing import MONTH
-from bazaarlake.sources.loader import WHOLE, read_manifest, read_raw_tables
+from bazaarlake.sources.loader import WHOLE, read_manifest, read_raw_tables, zoneless
 from bazaarlake.sources.tables import TRANSACTIONAL_TABLES
 
 
@@ -27,7 +26,7 @@ def changed_months(spark: SparkSession, manifest_dir: str, since: dt.datetime) -
         m.where(
             F.col("table_name").isin(*TRANSACTIONAL_TABLES)
             & (F.col("partition_key") != WHOLE)
-            & (F.col("loaded_at") > F.lit(since).cast("timestamp_ntz"))
+            & (F.col("loaded_at") > zoneless(since))
         )
         .select("partition_key")
         .distinct()
@@ -46,9 +45,9 @@ def incremental_partner_orders(
 ) -> DataFrame:
     """The seller-order table after recomputing only months loaded since `since`.
 
-    Rows are recomputed for the orders landed in a changed month, from those raw
-    partitions alone. A previous row is kept when its order still lands in an
-    unchanged month; rows of orders that left the raw tables (an emptied or
+    Rows are recomputed for the orders landed in a changed month, from all their raw
+    rows, since an order may also stand in another month. A previous row is kept
+    when its order lands in unchanged months only; rows of orders that left the raw tables (an emptied or
     corrected file) drop out. Orders are matched by id, not by the row's order
     month: an order exported twice lands in its greatest purchase month while its
     seller-order row is dated by the earliest. Writes the result to `out_dir` as
@@ -58,10 +57,11 @@ def incremental_partner_orders(
     months = changed_months(spark, manifest_dir, since)
     raw = read_raw_tables(spark, raw_dir)
     in_changed = F.col(MONTH).isin(*months) if months else F.lit(False)
-    changed_raw = {t: (df.where(in_changed) if t in TRANSACTIONAL_TABLES else df) for t, df in raw.items()}
+    touched = raw["shop_orders"].where(in_changed).select("order_id").distinct()
+    changed_raw = {t: (df.join(touched, on="order_id", how="left_semi") if t in TRANSACTIONAL_TABLES else df) for t, df in raw.items()}
     fresh = Warehouse(spark, changed_raw).table("partner_order_performance")
     unchanged_orders = raw["shop_orders"].where(~in_changed).select("order_id").distinct()
-    kept = previous.join(unchanged_orders, on="order_id", how="left_semi").select(*previous.columns)
+    kept = previous.join(unchanged_orders.join(touched, on="order_id", how="left_anti"), on="order_id", how="left_semi").select(*previous.columns)
     result = kept.unionByName(fresh.select(*previous.columns))
     result.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)

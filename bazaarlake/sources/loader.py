@@ -17,13 +17,13 @@ import datetime as dt
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 from pyspark.sql.utils import AnalysisException
 
 from bazaarlake.plans.workspace import run_id
-from bazaarlake.sources.csv_files import read_csv_exact
+from bazaarlake.sources.csv_files import read_csv_exact, table_path
 from bazaarlake.sources.landing import MONTH
 from bazaarlake.sources.schemas import SOURCE_COLUMNS, text_schema
 from bazaarlake.sources.tables import SEED_TABLES, TRANSACTIONAL_TABLES
@@ -73,6 +73,11 @@ def read_raw_tables(spark: SparkSession, raw_dir: str, tables: list[str] | None
     return {t: read_raw_table(spark, raw_dir, t) for t in (tables or TRANSACTIONAL_TABLES + SEED_TABLES)}
 
 
+def zoneless(time: dt.datetime) -> Column:
+    """The clock time as written, whatever the zones of the session and of the machine."""
+    return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def landed_months(spark: SparkSession, table_landing_dir: str) -> list[str]:
     """Months that have a landed file (header-only files included).
 
@@ -97,7 +102,7 @@ def scan_landing(spark: SparkSession, table_landing_dir: str, table: str, months
     rows = read_csv_exact(spark, table_landing_dir, SOURCE_COLUMNS[table], recursive=True)
     rows = rows.select("*", _month_of_path(F.col("_metadata.file_path")).alias(MONTH))
     return rows.where(F.col(MONTH).isin(*months)).select(
-        *SOURCE_COLUMNS[table], F.lit(loaded_at).cast("timestamp_ntz").alias(LOADED_AT), MONTH
+        *SOURCE_COLUMNS[table], zoneless(loaded_at).alias(LOADED_AT), MONTH
     )
 
 
@@ -128,7 +133,7 @@ def upsert_manifest(spark: SparkSession, manifest_dir: str, new_rows: DataFrame)
 
 def _month_counts(spark: SparkSession, raw_dir: str, table: str, months: list[str], loaded_at: dt.datetime) -> dict[str, tuple[int, int]]:
     """(rows, rows written by this run) per chosen month; one row per month reaches the driver."""
-    now = F.lit(loaded_at).cast("timestamp_ntz")
+    now = zoneless(loaded_at)
     counts = (
         read_raw_table(spark, raw_dir, table)
         .where(F.col(MONTH).isin(*months))
@@ -220,14 +225,14 @@ def load_seed_snapshots(
     loaded_at = loaded_at or run_timestamp()
     new_rows = []
     for table in SEED_TABLES:
-        path = f"{seed_dir}/{table}"
+        path = table_path(seed_dir, table)
         try:
             rows = read_csv_exact(spark, path, SOURCE_COLUMNS[table])
             rows.schema  # resolves the path now, so a missing file is reported here
         except AnalysisException:
             log.warning("no seed file for %s; raw table left as it is", table)
             continue
-        out = rows.select(*SOURCE_COLUMNS[table], F.lit(loaded_at).cast("timestamp_ntz").alias(LOADED_AT))
+        out = rows.select(*SOURCE_COLUMNS[table], zoneless(loaded_at).alias(LOADED_AT))
         out.write.mode("overwrite").parquet(f"{raw_dir}/{table}")
         written = read_raw_table(spark, raw_dir, table).count()
         new_rows.append((table, WHOLE, int(written), loaded_at))
@@ -251,7 +256,7 @@ def reload_corrected_months(
     load_monthly_partitions(spark, landing_dir, raw_dir, manifest_dir, months=months, loaded_at=loaded_at)
     manifest = read_manifest(spark, manifest_dir)
     reloaded = manifest.where(
-        (F.col("loaded_at") == F.lit(loaded_at).cast("timestamp_ntz")) & (F.col("partition_key") != WHOLE)
+        (F.col("loaded_at") == zoneless(loaded_at)) & (F.col("partition_key") != WHOLE)
     )
     return reloaded.select("table_name", "partition_key", "row_count")
 

@@ -7,7 +7,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from bazaarlake.plans import refresh
 from bazaarlake.sources import export, landing, loader
@@ -66,7 +65,7 @@ def landing_case():
 
 def test_landing_split_and_reconciliation(spark, scratch):
     write_exports(spark, landing_case(), f"{scratch}/exports")
-    report = landing.land_monthly_exports(spark, f"{scratch}/exports", f"{scratch}/landing", f"{scratch}/seed")
+    report = landing.land_monthly_exports(spark, f"{scratch}/exports", f"{scratch}/landing", f"{scratch}/seed", fail_on_mismatch=False)
     got = {r.table_name: tuple(r)[1:] for r in report.collect()}
     assert got["shop_orders"] == (4, 2, 3, 1, "MISMATCH")
     assert got["order_items"] == (3, 2, 2, 1, "MISMATCH")
@@ -82,7 +81,7 @@ def test_landing_split_and_reconciliation(spark, scratch):
 
 def loaded(spark, scratch, tables=None):
     write_exports(spark, tables or minimal_tables(), f"{scratch}/exports")
-    landing.land_monthly_exports(spark, f"{scratch}/exports", f"{scratch}/landing", f"{scratch}/seed").collect()
+    landing.land_monthly_exports(spark, f"{scratch}/exports", f"{scratch}/landing", f"{scratch}/seed", fail_on_mismatch=False).collect()
     return f"{scratch}/landing", f"{scratch}/seed", f"{scratch}/raw", f"{scratch}/manifest"
 
 

@@ -71,7 +71,7 @@ def test_incremental_equals_full_rebuild(spark, scratch):
     import time
 
     write_exports(spark, two_month_tables(), f"{scratch}/exports")
-    landing.land_monthly_exports(spark, f"{scratch}/exports", f"{scratch}/landing", f"{scratch}/seed").collect()
+    landing.land_monthly_exports(spark, f"{scratch}/exports", f"{scratch}/landing", f"{scratch}/seed", fail_on_mismatch=False).collect()
     raw, man = f"{scratch}/raw", f"{scratch}/manifest"
     loader.load_all(spark, f"{scratch}/landing", f"{scratch}/seed", raw, man)
     prev_path = f"{scratch}/pop_v1"
@@ -130,7 +130,7 @@ def test_incremental_follows_orders_landed_in_a_later_month(spark, scratch):
         ("o3", "c1", "delivered", "2018-03-01 10:00:00", None, None, "2018-03-09 10:00:00", "2018-03-15 00:00:00")
     ]
     write_exports(spark, t, f"{scratch}/exports")
-    landing.land_monthly_exports(spark, f"{scratch}/exports", f"{scratch}/landing", f"{scratch}/seed").collect()
+    landing.land_monthly_exports(spark, f"{scratch}/exports", f"{scratch}/landing", f"{scratch}/seed", fail_on_mismatch=False).collect()
     raw, man = f"{scratch}/raw", f"{scratch}/manifest"
     loader.load_all(spark, f"{scratch}/landing", f"{scratch}/seed", raw, man)
     prev_path = f"{scratch}/pop_v1"
