@@ -75,9 +75,9 @@ def test_quantiles_of_mostly_equal_values(spark):
 def test_bad_values_trip_their_own_checks(spark):
     segments = spark.createDataFrame([("Monitor",), ("Lost",), ("Lost",), (None,)], "partner_segment string")
     assert [tuple(r) for r in quality.check_accepted_values(segments).collect()] == [("Lost", 2)]
-    names = ["seller_id", "order_month", "cancellation_rate", "late_delivery_rate", "review_coverage_rate", "low_review_rate"]
-    rates = spark.createDataFrame([("s", "2018-01", 0.0, 1.0, None, 0.5), ("s", "2018-02", 0.0, 1.01, 0.0, 0.0)], ", ".join(
-        f"{n} {'string' if k < 2 else 'double'}" for k, n in enumerate(names)))
+    names = ["partner_month_key", "seller_id", "order_month", "cancellation_rate", "late_delivery_rate", "review_coverage_rate", "low_review_rate"]
+    rates = spark.createDataFrame([("a", "s", "2018-01", 0.0, 1.0, None, 0.5), ("b", "s", "2018-02", 0.0, 1.01, 0.0, 0.0)], ", ".join(
+        f"{n} {'string' if k < 3 else 'double'}" for k, n in enumerate(names)))
     assert quality.check_rates_in_range(rates).count() == 1
     items = spark.sql("select cast(10.00 as decimal(10,2)) as price")
     for revenue, failures in (("10.01", 0), ("10.02", 1)):
