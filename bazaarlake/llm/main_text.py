@@ -42,6 +42,8 @@ FURNITURE = frozenset(
 WHOLE = ("article", "main")
 WORDS = re.compile("[a-z0-9]+")
 ODD_SECTION = re.compile(r"<!\[(?!CDATA\[)")
+#: A tag that the end of a cut-off page leaves open.
+CUT_TAG = re.compile(r"<(?:[/!?]?[A-Za-z][^<>]*|[/!?])?\Z")
 POINTS_UP = 4
 SIBLING_SHARE = 0.2
 
@@ -128,7 +130,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     page = _Page()
-    page.feed(ODD_SECTION.sub("<!", html))
+    page.feed(ODD_SECTION.sub("<!", CUT_TAG.sub("", html)))
     page.close()
     page.flush()
     for holder, text, linked in page.blocks:
