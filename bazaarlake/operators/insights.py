@@ -220,3 +220,23 @@ def repeat_customers_by_seller(partner_orders: DataFrame, dim_customers: DataFra
         "repeat_customer_count",
         safe_ratio(F.col("repeat_customer_count"), F.col("customer_count")).alias("repeat_customer_rate"),
     )
+
+
+def category_revenue_by_month(items: DataFrame, products: DataFrame, partner_orders: DataFrame) -> DataFrame:
+    """Revenue, seller-orders and mean review score by order month and English product category.
+
+    Items are summed per seller-order and category first, so a seller-order's score
+    counts once in each category it has items in. Items whose product is missing
+    count as 'unknown'; a NULL month is a group of its own.
+    """
+    category = "product_category_name_english"
+    named = items.join(products.select("product_id", category).dropDuplicates(["product_id"]), "product_id", "left")
+    keys = ["order_id", "seller_id", "customer_id"]
+    sums = named.groupBy(*keys, F.coalesce(category, F.lit("unknown")).alias(category)).agg(F.sum("price").alias("revenue"))
+    orders = partner_orders.select(*[F.col(k).alias(f"_{k}") for k in keys], "order_month", "review_score")
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return sums.join(orders, same).groupBy("order_month", category).agg(
+        F.sum("revenue").cast("decimal(38,2)").alias("item_revenue"),
+        F.count(F.lit(1)).alias("partner_orders"),
+        F.avg("review_score").alias("average_review_score"),
+    )

@@ -151,6 +151,11 @@ def monthly_portfolio_trend(spark: SparkSession, folder: str) -> DataFrame:
     return insights.monthly_portfolio_trend(warehouse(spark, folder).table("partner_monthly_performance"))
 
 
+def category_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    wh = warehouse(spark, folder)
+    return insights.category_revenue_by_month(wh.table("fact_order_items"), wh.table("dim_products"), wh.table("partner_order_performance"))
+
+
 def at_risk_partner_queue(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
     return insights.at_risk_partner_queue(wh.table("partner_scorecard"), wh.table("portfolio_benchmarks"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaarlake.functions.text import trim_spaces_or_null
-from bazaarlake.operators import quality
+from bazaarlake.operators import insights, quality
 from bazaarlake.operators.quantiles import exact_quantiles
 from bazaarlake.sources import landing, loader
 from bazaarlake.sources.schemas import SOURCE_COLUMNS
@@ -83,3 +83,17 @@ def test_bad_values_trip_their_own_checks(spark):
     for revenue, failures in (("10.01", 0), ("10.02", 1)):
         partners = spark.sql(f"select cast({revenue} as decimal(10,2)) as item_revenue")
         assert quality.check_revenue_reconciles(items, partners).count() == failures
+
+
+def test_category_revenue_counts_a_sellers_order_once_per_category(spark):
+    items = spark.createDataFrame(
+        [("o1", "s1", "c1", "p1", 5), ("o1", "s1", "c1", "p1", 5), ("o1", "s1", "c1", "p2", 7), ("o2", None, "c2", "gone", 3)],
+        "order_id string, seller_id string, customer_id string, product_id string, price int",
+    )
+    products = spark.createDataFrame([("p1", "toys"), ("p2", "art")], "product_id string, product_category_name_english string")
+    orders = spark.createDataFrame(
+        [("o1", "s1", "c1", "2018-01", 4.0), ("o2", None, "c2", None, None)],
+        "order_id string, seller_id string, customer_id string, order_month string, review_score double",
+    )
+    found = {tuple(r) for r in insights.category_revenue_by_month(items, products, orders).collect()}
+    assert found == {("2018-01", "toys", 10, 1, 4.0), ("2018-01", "art", 7, 1, 4.0), (None, "unknown", 3, 1, None)}
