@@ -22,6 +22,7 @@ import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from math import inf
+from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -31,7 +32,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD_END = "\n"
-CACHE_CHUNKS = 300_000
+CACHE_CHUNKS = 600_000
+CACHE_WORDS = 300_000
 CACHE_PAIRS = 500_000
 #: Characters that Python counts as white space but the tokenizer does not.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
@@ -88,7 +90,7 @@ class PrefixEncoder:
             self.endings.add_word(form, (i, len(form)))
         self.endings.make_automaton()
         self._pairs: dict[tuple[int, int], bool] = {}
-        self._words = _Remembered(lambda word: np.array(self.encode_word(word), dtype="<u4").tobytes(), CACHE_CHUNKS)
+        self._words = _Remembered(self._packed_word, CACHE_WORDS)
         self._chunks = _Remembered(self._encode_chunk, CACHE_CHUNKS)
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -140,6 +142,10 @@ class PrefixEncoder:
             end = start[end]
         return ids[::-1]
 
+    def _packed_word(self, word: str) -> bytes:
+        ids = self.encode_word(word)
+        return pack(f"<{len(ids)}I", *ids)
+
     def _encode_chunk(self, chunk: str) -> bytes:
         return b"".join(map(self._words.__getitem__, self.pattern.findall(chunk)))
 
