@@ -49,16 +49,20 @@ def byte_symbols() -> list[str]:
 
 
 class _Remembered(dict):
-    """Word or chunk to encoded ids; starts anew when it is full."""
+    """Word or chunk to encoded ids. When it is full, entries not met again until it fills once more are forgotten."""
 
     def __init__(self, encode, limit: int):
         super().__init__()
-        self._encode, self._limit = encode, limit
+        self._encode, self._limit, self._older = encode, limit // 2, {}
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= self._limit:
+            self._older = dict(self)
             self.clear()
-        self[chunk] = found = self._encode(chunk)
+        found = self._older.get(chunk)
+        if found is None:
+            found = self._encode(chunk)
+        self[chunk] = found
         return found
 
 
@@ -89,7 +93,7 @@ class PrefixEncoder:
             form = bare + WORD_END if bare != token else token
             self.endings.add_word(form, (i, len(form)))
         self.endings.make_automaton()
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self._pairs: dict[int, bool] = {}
         self._words = _Remembered(self._packed_word, CACHE_WORDS)
         self._chunks = _Remembered(self._encode_chunk, CACHE_CHUNKS)
 
@@ -117,17 +121,17 @@ class PrefixEncoder:
         """Ids of one word that the split pattern matched."""
         form = "".join(map(self.symbols.__getitem__, word.encode())) + WORD_END
         pairs, size = self._pairs, len(form)
-        last, start = [-1] * (size + 1), [0] * (size + 1)
+        last, start, done = [-1] * (size + 1), [0] * (size + 1), 0
         for end, (token, length) in self.endings.iter(form):
             end += 1
-            begin = end - length
-            if last[end] >= 0:
+            if end == done:
                 continue
+            begin = end - length
             if begin:
                 before = last[begin]
                 if before < 0:
                     continue
-                pair = before, token
+                pair = before << 32 | token
                 apart = pairs.get(pair)
                 if apart is None:
                     if len(pairs) >= CACHE_PAIRS:
@@ -135,7 +139,7 @@ class PrefixEncoder:
                     apart = pairs[pair] = self._stay_apart(before, token)
                 if not apart:
                     continue
-            last[end], start[end] = token, begin
+            last[end], start[end], done = token, begin, end
         ids, end = [], size
         while end:
             ids.append(last[end])
