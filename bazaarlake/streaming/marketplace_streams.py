@@ -13,7 +13,7 @@ and returns the started query. Results are read from the sink:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,39 +35,35 @@ def _start(writer, available_now: bool) -> StreamingQuery:
 
 
 def stream_order_items_to_raw(
-    items: DataFrame,
-    orders: DataFrame,
-    raw_dir: str,
-    quarantine_dir: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Append streamed item rows to the raw item table partitioned by `landing_month`
-    (the order's greatest purchase month), and rows without a matching order to
-    quarantine. Two file-sink queries, each exactly once through its own log.
-
-    `orders` is static; the month lookup is one row per order id.
+    items: DataFrame, orders: DataFrame, items_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Append streamed item rows, each with its `landing_month` (the order's greatest purchase month).
+
+    Rows without such an order are quarantined. One query with one file sink decides
+    and writes both, so each input row is in exactly one of `raw_items` and
+    `quarantined_items`, also when `orders` has changed at a restart.
     """
     months = order_months(orders).withColumnRenamed("_partition_month", "landing_month")
-    keyed = items.join(months, on="order_id", how="left")
-    matched = keyed.where(F.col("landing_month").isNotNull()).select(*items.columns, "landing_month")
-    orphans = keyed.where(F.col("landing_month").isNull()).select(*items.columns)
-    raw_q = _start(
-        matched.writeStream.format("parquet")
-        .partitionBy("landing_month")
-        .option("path", raw_dir)
-        .option("checkpointLocation", f"{checkpoint_dir}/raw")
-        .outputMode("append"),
-        available_now,
-    )
-    quarantine_q = _start(
-        orphans.writeStream.format("parquet")
-        .option("path", quarantine_dir)
-        .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
+    place = F.when(F.col("landing_month").isNull(), "quarantine").otherwise("raw")
+    keyed = items.join(months, on="order_id", how="left").select(*items.columns, place.alias("destination"), "landing_month")
+    return _start(
+        keyed.writeStream.format("parquet")
+        .partitionBy("destination", "landing_month")
+        .option("path", items_dir)
+        .option("checkpointLocation", checkpoint_dir)
         .outputMode("append"),
         available_now,
     )
-    return raw_q, quarantine_q
+
+
+def raw_items(spark: SparkSession, items_dir: str) -> DataFrame:
+    """The ingested rows with an order, by `landing_month`."""
+    return spark.read.parquet(items_dir).where("destination = 'raw'").drop("destination")
+
+
+def quarantined_items(spark: SparkSession, items_dir: str) -> DataFrame:
+    """The ingested rows without an order that has a purchase month."""
+    return spark.read.parquet(items_dir).where("destination = 'quarantine'").drop("destination", "landing_month")
 
 
 def raw_item_month_counts(raw_items: DataFrame) -> DataFrame:
@@ -148,6 +144,3 @@ def stream_review_score_daily(
         .option("checkpointLocation", checkpoint_dir),
         available_now,
     )
-
-
-# Reference SQL (DuckDB) for the final results over the whole stream.

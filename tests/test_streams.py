@@ -42,10 +42,10 @@ def test_item_ingestion_exactly_once(spark, data_dir, scratch):
     orders = spark.read.parquet(f"{folder}/shop_orders.parquet")
     run_in_two_sessions(
         spark, items, scratch,
-        lambda s: streams.stream_order_items_to_raw(s, orders, f"{scratch}/raw", f"{scratch}/q", f"{scratch}/ck"),
+        lambda s: [streams.stream_order_items_to_raw(s, orders, f"{scratch}/items", f"{scratch}/ck")],
     )
-    raw = spark.read.parquet(f"{scratch}/raw")
-    quarantine = spark.read.parquet(f"{scratch}/q")
+    raw = streams.raw_items(spark, f"{scratch}/items")
+    quarantine = streams.quarantined_items(spark, f"{scratch}/items")
     assert raw.count() + quarantine.count() == items.count()
     assert raw.drop("landing_month").exceptAll(items.join(quarantine.select("order_id").distinct(), "order_id", "left_anti").select(*items.columns)).count() == 0
     months = {r.order_id: r.landing_month for r in orders.groupBy("order_id").agg(
@@ -54,6 +54,19 @@ def test_item_ingestion_exactly_once(spark, data_dir, scratch):
         assert months[r.order_id] == r.landing_month
 
 
+def test_items_stay_whole_when_orders_arrive_between_runs(spark, data_dir, scratch):
+    folder = data_dir / "odd"
+    items = spark.read.parquet(f"{folder}/order_items.parquet")
+    orders = spark.read.parquet(f"{folder}/shop_orders.parquet")
+    known = iter([orders.where(F.xxhash64("order_id") % 2 == 0), orders])
+    run_in_two_sessions(
+        spark, items, scratch,
+        lambda s: [streams.stream_order_items_to_raw(s, next(known), f"{scratch}/items", f"{scratch}/ck")],
+    )
+    landed = streams.raw_items(spark, f"{scratch}/items").drop("landing_month").unionByName(streams.quarantined_items(spark, f"{scratch}/items"))
+    assert landed.exceptAll(items).count() == 0 and items.exceptAll(landed).count() == 0
+
+
 def test_seller_month_revenue_survives_restart(spark, data_dir, scratch):
     folder = data_dir / "odd"
     items = spark.read.parquet(f"{folder}/order_items.parquet")
