@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaarlake.operators import approx, audits, insights, partners, quality
+from bazaarlake.operators import approx, audits, delays, insights, partners, quality
 from bazaarlake.plans.warehouse import Warehouse, build_warehouse, open_warehouse
 from bazaarlake.plans.workspace import new_work_dir
 from bazaarlake.sources import export, landing
@@ -261,16 +261,14 @@ def _table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def stream_order_items_to_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the item export into a raw table by order month; rows per month."""
     work = new_work_dir(spark, "stream_items")
-    queries = streams.stream_order_items_to_raw(
+    q = streams.stream_order_items_to_raw(
         _table_stream(spark, folder, "order_items"),
         spark.read.parquet(f"{folder}/shop_orders.parquet"),
-        f"{work}/raw_items",
-        f"{work}/quarantine",
-        f"{work}/checkpoints",
+        f"{work}/items",
+        f"{work}/checkpoint",
     )
-    for q in queries:
-        q.awaitTermination()
-    return streams.raw_item_month_counts(spark.read.parquet(f"{work}/raw_items"))
+    q.awaitTermination()
+    return streams.raw_item_month_counts(streams.raw_items(spark, f"{work}/items"))
 
 
 def stream_seller_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,7 +300,17 @@ def stream_review_score_daily(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/result")
 
 
-# Reference SQL (DuckDB) for the writing jobs' reports.
+# delays
+def late_delivery_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Late deliveries by seller state and customer state, with their causes."""
+    names = ("partner_order_performance", "stg_orders", "stg_order_items", "dim_sellers", "dim_customers")
+    return delays.late_delivery_routes(*map(warehouse(spark, folder).table, names))
+
+
+def complaint_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of low and other reviews, by delivery status."""
+    wh = warehouse(spark, folder)
+    return delays.complaint_terms(wh.table("stg_reviews"), wh.table("stg_orders"))
 
 
 # audits
