@@ -106,7 +106,11 @@ def _unpacked(rows: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _dealt_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
-    """All shingles, dealt into buckets by hash. Sets that were met before in the same task are skipped."""
+    """All shingles, dealt into buckets by hash. Sets that were met before in the same task are skipped.
+
+    In place of a document's id stands the first half of its set's signature, which all
+    copies have in common, so it does not matter which of them a task reads first.
+    """
 
     def packed(ids: list[int], sets: list[np.ndarray]) -> pd.DataFrame:
         sizes, found = np.array([len(s) for s in sets], np.int32), np.concatenate(sets) >> np.uint64(64 - SHINGLE_BITS)
@@ -117,12 +121,12 @@ def _dealt_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
         met: set[tuple[int, int]] = set()
         ids, sets, held = [], [], 0
         for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for text in batch["text"]:
                 found = shingles(text, words)
                 if not len(found) or (sign := _signature(found)) in met:
                     continue
                 met.add(sign)
-                ids.append(doc)
+                ids.append(sign[0])
                 sets.append(found)
                 held += len(found)
                 if held >= BLOCK_SHINGLES:
@@ -131,12 +135,15 @@ def _dealt_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
         if sets:
             yield packed(ids, sets)
 
-    return docs.mapInPandas(dealt, PACKED)
+    return docs.select("text").mapInPandas(dealt, PACKED)
 
 
 def _shared(rows: pd.DataFrame, buckets: int) -> pd.DataFrame:
-    """The bucket's shingles that several documents hold, with their number on top, dealt anew by document."""
+    """The bucket's shingles that several distinct sets hold, with their number on top, dealt anew by set."""
     ids, sizes, place, found = _unpacked(rows, SHINGLE_BYTES)
+    once = np.zeros(len(ids), bool)
+    once[np.unique(ids, return_index=True)[1]] = True
+    place, found = place[once[place]], found[once[place]]
     order = np.argsort(found, kind="stable")
     found, place = found[order], place[order]
     starts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
@@ -148,14 +155,14 @@ def _shared(rows: pd.DataFrame, buckets: int) -> pd.DataFrame:
 
 
 def _promising(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """The documents that share enough of their shingles, with those shingles."""
+    """The sets that share enough of their shingles, with those shingles."""
     ids, sizes, place, found = _unpacked(rows, 8)
     order = np.argsort(ids[place], kind="stable")
     found, place = found[order], place[order]
     cuts = np.flatnonzero(np.r_[True, np.diff(ids[place]) != 0]) if len(place) else np.empty(0, int)
     own, size = np.split(found, cuts[1:]), sizes[place[cuts]]
     rows = [(int(i), int(n), len(s), s.tobytes()) for i, n, s in zip(ids[place[cuts]], size, own) if 100 * len(s) >= percent * n]
-    return pd.DataFrame(rows, columns=["doc_id", "size", "shared", "shingles"])
+    return pd.DataFrame(rows, columns=["low", "size", "shared", "shingles"])
 
 
 def _prefixes(candidates: DataFrame, percent: int) -> DataFrame:
@@ -200,8 +207,8 @@ def _candidates(docs: DataFrame, distinct: DataFrame, words: int, percent: int)
     total = distinct.agg(F.sum("size")).first()[0] or 0
     buckets = max(total // BUCKET_SHINGLES + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shared = _dealt_shingles(docs, words, buckets).groupBy("bucket").applyInPandas(lambda rows: _shared(rows, buckets), PACKED)
-    whole = shared.groupBy("bucket").applyInPandas(lambda rows: _promising(rows, percent), "doc_id long, size int, shared int, shingles binary")
-    return whole.join(distinct.select("doc_id", "copies"), "doc_id")
+    whole = shared.groupBy("bucket").applyInPandas(lambda rows: _promising(rows, percent), "low long, size int, shared int, shingles binary")
+    return whole.join(distinct.select("low", "doc_id", "copies"), "low").drop("low")
 
 
 def _cells(candidates: DataFrame, percent: int) -> DataFrame:

@@ -66,6 +66,15 @@ def test_similar_documents_equal_brute_force(spark):
     assert ngram_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_copies_link_whatever_order_they_are_read_in(spark):
+    words = [f"w{i}" for i in range(60)]
+    text, near = " ".join(words), " ".join([*words[:-1], "changed"])
+    for ids in ((900, 5, 7), (5, 900, 7), (7, 900, 5)):
+        docs = spark.createDataFrame([(i, near if i == 7 else text) for i in ids], "doc_id long, text string").coalesce(1)
+        found = {r["doc_id"]: (r["component_id"], r["n_links"]) for r in ngram_join.near_duplicates(docs).collect()}
+        assert found == {5: (5, 2), 7: (5, 2), 900: (5, 2)}
+
+
 def test_first_fit_takes_the_first_bin_with_room():
     rng = random.Random(2)
     lengths = [rng.randrange(1, 101) for _ in range(300)]
