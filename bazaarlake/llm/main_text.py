@@ -5,7 +5,9 @@ ancestors, halved at each step up. An element's score is discounted by the share
 its text that sits in links. The best container wins, widened to the article or main
 element around it, and its siblings are kept if they score well too. Menus, headers,
 footers, sidebars, notices, adverts, forms, scripts and reader comments are left out
-by element, role and class name before scoring, wherever they stand.
+by element, role and class name, wherever they stand. A role or class name alone does
+not count against an element that holds the page's article or most of its text, such as
+a wrapper named for the sidebar it does without.
 
 Defined results: a NULL or empty page, and a page without any text, has an empty
 text; broken and cut-off markup is read as far as it goes.
@@ -39,6 +41,8 @@ FURNITURE = frozenset(
     " contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted"
     " recommended related replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them that mark reader comments, which may be longer than the article.
+COMMENTS = frozenset("comment comments disqus replies respond".split())
 WHOLE = ("article", "main")
 WORDS = re.compile("[a-z0-9]+")
 ODD_SECTION = re.compile(r"<!\[(?!CDATA\[)")
@@ -46,13 +50,17 @@ ODD_SECTION = re.compile(r"<!\[(?!CDATA\[)")
 CUT_TAG = re.compile(r"<(?:[/!?]?[A-Za-z][^<>]*|[/!?])?\Z")
 POINTS_UP = 4
 SIBLING_SHARE = 0.2
+#: How many times the rest of the page an element named as furniture must hold to count beside an article.
+BESIDE_ARTICLE = 4
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "out", "points", "chars", "linked", "kept")
+    __slots__ = ("tag", "parent", "out", "named", "held", "clear", "leads", "points", "chars", "linked", "kept")
 
-    def __init__(self, tag: str, parent: _Node | None, out: bool):
-        self.tag, self.parent, self.out = tag, parent, out
+    def __init__(self, tag: str, parent: _Node | None, out: bool, named: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.out, self.named = tag, parent, out, named
+        #: Points of all text within, and of the text that stands in no named element further in.
+        self.held, self.clear, self.leads = 0.0, 0.0, False
         self.points, self.chars, self.linked, self.kept = 0.0, 0, 0, False
 
 
@@ -69,12 +77,12 @@ class _Page(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.line).split())
         if text:
-            holder = next(n for n in reversed(self.open) if n.tag in BLOCKS)
+            holder = next(n for n in reversed(self.open) if n.tag in BLOCKS or n.named)
             self.blocks.append((holder, text, min(self.linked, len(text))))
         self.line, self.linked = [], 0
 
     def close_to(self, depth: int) -> None:
-        if any(n.tag in BLOCKS for n in self.open[depth:]):
+        if any(n.tag in BLOCKS or n.named for n in self.open[depth:]):
             self.flush()
         del self.open[depth:]
 
@@ -96,14 +104,16 @@ class _Page(HTMLParser):
         out = parent.out or tag in LEFT_OUT
         if not out and tag == "header":
             out = not any(n.tag in WHOLE for n in self.open)
+        words = frozenset()
         if not out and tag not in ("html", "body", "main"):
             named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-            words = FURNITURE.intersection(WORDS.findall(named)) if named else ()
-            out = bool(words) and (tag != "article" or not words.isdisjoint(("comment", "comments", "replies")))
-            out = out or any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        if out and not parent.out:
+            words = FURNITURE.intersection(WORDS.findall(named)) if named else words
+            if tag == "article" and words.isdisjoint(("comment", "comments", "replies")):
+                words = frozenset()
+            out = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
+        if words or (out and not parent.out):
             self.flush()
-        self.nodes.append(node := _Node(tag, parent, out))
+        self.nodes.append(node := _Node(tag, parent, out, words))
         self.open.append(node)
 
     def handle_endtag(self, tag: str) -> None:
@@ -121,6 +131,41 @@ class _Page(HTMLParser):
                 self.linked += len(data)
 
 
+def _points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
+def _leave_out_furniture(page: _Page) -> None:
+    """Drops the text of elements named as furniture, but for those that hold the article or most of the page."""
+    if not any(n.named for n in page.nodes):
+        return
+    for holder, text, _ in page.blocks:
+        holder.held += _points(text)
+        holder.clear = holder.held
+    for node in reversed(page.nodes[1:]):
+        node.parent.held += node.held
+        node.parent.clear += 0 if node.named else node.clear
+    inner: set[_Node] = set()
+    for tag in WHOLE:
+        lead = max((n for n in page.nodes if n.tag == tag and n.held and not n.named), key=lambda n: n.held, default=None)
+        inner |= {lead} - {None}
+        while lead:
+            lead.leads, lead = True, lead.parent
+    root, led = page.nodes[0], bool(inner)
+    clear = root.clear
+    for node in page.nodes[1:]:
+        node.out = node.out or node.parent.out
+        if node.parent in inner:
+            inner.add(node)
+        if node.named and not node.out:
+            beside = led and not node.leads and node not in inner
+            most = node.held > (BESIDE_ARTICLE if beside else 1) * (root.held - node.held)
+            stands = most and (node.leads or not clear) if node.named & COMMENTS else most or node.leads
+            node.out = not stands
+            clear += node.clear if stands else 0
+    page.blocks = [block for block in page.blocks if not block[0].out]
+
+
 def _worth(node: _Node) -> float:
     return node.points * (1 - node.linked / node.chars) if node.chars else 0.0
 
@@ -133,10 +178,11 @@ def main_text(html: str | None) -> str:
     page.feed(ODD_SECTION.sub("<!", CUT_TAG.sub("", html)))
     page.close()
     page.flush()
+    _leave_out_furniture(page)
     for holder, text, linked in page.blocks:
         holder.chars += len(text)
         holder.linked += linked
-        node, points = holder, 1 + text.count(",") + min(len(text) / 100, 3)
+        node, points = holder, _points(text)
         if holder.tag in PARAGRAPHS and holder.parent:
             node = holder.parent
         for _ in range(POINTS_UP):

@@ -55,6 +55,17 @@ def test_main_text_follows_paragraphs_without_an_article_element():
     assert main_text.main_text(page) == "Long, full, sound text of the page.\nAnd more, of it."
 
 
+def test_main_text_stays_in_wrappers_named_for_furniture():
+    article = "<article><h1>Title</h1><p>First, part of it.</p></article>"
+    for wrapper in ('class="content no-sidebar"', 'id="page" class="has-nav"', 'class="comments-open"'):
+        page = f'<body><div class="cookie-notice">We use cookies</div><div {wrapper}>{article}<div class="ad">Buy, buy</div></div></body>'
+        assert main_text.main_text(page) == "Title\nFirst, part of it."
+    assert main_text.main_text('<div class="no-sidebar"><p>Long, full, sound text.</p><div class="share">Share</div></div>') == "Long, full, sound text."
+    assert main_text.main_text('<div class="ad">Buy, buy, buy, buy</div><article><p>Short.</p><p>Text.</p></article>') == "Short.\nText."
+    comments = '<div class="comments"><article class="comment"><p>Nice, very, very, very, very nice</p></article></div>'
+    assert main_text.main_text(f"<div><p>Long, full text.</p></div>{comments}") == "Long, full text."
+
+
 def test_personal_data_needs_valid_checksums_and_context():
     text = "Mail a.b@mail.example.com or 10.0.0.255, not 10.0.0.256. Card 4111 1111 1111 1111 but not 4111 1111 1111 1112, +49 (30) 1234567."
     assert [text[s:e] for _, s, e, _ in pii.personal_data(text)] == ["a.b@mail.example.com", "10.0.0.255", "4111 1111 1111 1111", "+49 (30) 1234567"]
