@@ -3,7 +3,9 @@
 Every paragraph earns points for its length and its commas and passes them to its
 ancestors, halved at each step up. An element's score is discounted by the share of
 its text that sits in links. The best container wins, widened to the article or main
-element around it, and its siblings are kept if they score well too. Menus, headers,
+element around it, and its siblings are kept if they score well too. Where no such element
+bounds the text, siblings made of headings, paragraphs or lists also stay unless much of
+them is links, however short they are. Menus, headers,
 footers, sidebars, notices, adverts, forms, scripts and reader comments are left out
 by element, role and class name, wherever they stand. A role or class name alone does
 not count against an element that holds the page's article or most of its text, such as
@@ -50,18 +52,20 @@ ODD_SECTION = re.compile(r"<!\[(?!CDATA\[)")
 CUT_TAG = re.compile(r"<(?:[/!?]?[A-Za-z][^<>]*|[/!?])?\Z")
 POINTS_UP = 4
 SIBLING_SHARE = 0.2
+#: Share of links from which a sibling's paragraphs are not taken for text.
+LINKED_SHARE = 0.25
 #: How many times the rest of the page an element named as furniture must hold to count beside an article.
 BESIDE_ARTICLE = 4
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "out", "named", "held", "clear", "leads", "points", "chars", "linked", "kept")
+    __slots__ = ("tag", "parent", "out", "named", "held", "clear", "leads", "points", "chars", "linked", "prose", "kept")
 
     def __init__(self, tag: str, parent: _Node | None, out: bool, named: frozenset[str] = frozenset()):
         self.tag, self.parent, self.out, self.named = tag, parent, out, named
         #: Points of all text within, and of the text that stands in no named element further in.
         self.held, self.clear, self.leads = 0.0, 0.0, False
-        self.points, self.chars, self.linked, self.kept = 0.0, 0, 0, False
+        self.points, self.chars, self.linked, self.prose, self.kept = 0.0, 0, 0, False, False
 
 
 class _Page(HTMLParser):
@@ -182,6 +186,7 @@ def main_text(html: str | None) -> str:
     for holder, text, linked in page.blocks:
         holder.chars += len(text)
         holder.linked += linked
+        holder.prose = holder.tag in PARAGRAPHS
         node, points = holder, _points(text)
         if holder.tag in PARAGRAPHS and holder.parent:
             node = holder.parent
@@ -193,14 +198,19 @@ def main_text(html: str | None) -> str:
     for node in reversed(page.nodes[1:]):
         node.parent.chars += node.chars
         node.parent.linked += node.linked
+        node.parent.prose |= node.prose
     best = max(page.nodes, key=_worth)
     around, whole = best, best
     while around := around.parent:
         if around.tag in WHOLE:
             whole = around
     best, least = whole, SIBLING_SHARE * _worth(best)
+    bounded = best.tag in WHOLE
+    while not bounded and best.parent and best.parent.chars == best.chars:
+        best = best.parent
     for node in page.nodes:
-        sibling = node.parent is best.parent and node.tag in BLOCKS and _worth(node) > least
+        sibling = node.parent is best.parent and node.tag in BLOCKS
+        sibling = sibling and (_worth(node) > least or (not bounded and node.prose and node.linked < LINKED_SHARE * node.chars))
         node.kept = node is best or sibling or (node.parent is not None and node.parent.kept)
     return "\n".join(text for holder, text, _ in page.blocks if holder.kept)
 

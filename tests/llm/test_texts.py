@@ -55,6 +55,14 @@ def test_main_text_follows_paragraphs_without_an_article_element():
     assert main_text.main_text(page) == "Long, full, sound text of the page.\nAnd more, of it."
 
 
+def test_main_text_keeps_headline_and_short_parts_beside_the_longest():
+    long = "Long, full, sound text of the page, with much to say. " * 9
+    menu = "<ul><li><a>One</a><li><a>Two</a></ul><p><a>Read more</a></p>"
+    for body in (f"<div>{long}</div>", f"<div><div><p>{long}</p></div></div>"):
+        page = f"<body>{menu}<h1>Title</h1>{body}<div><h2>Part</h2><p>Short section</p></div><p>Closing <a>p</a>aragraph</p></body>"
+        assert main_text.main_text(page) == f"Title\n{long.strip()}\nPart\nShort section\nClosing paragraph"
+
+
 def test_main_text_stays_in_wrappers_named_for_furniture():
     article = "<article><h1>Title</h1><p>First, part of it.</p></article>"
     for wrapper in ('class="content no-sidebar"', 'id="page" class="has-nav"', 'class="comments-open"'):
