@@ -26,6 +26,17 @@ ADDRESS = re.compile(r"([0-9]++(?:\.[0-9]+){3})|[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 SOCIAL = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 DIGIT = re.compile("[0-9]")
 NOT_DIGITS = str.maketrans("", "", " ().+-")
@@ -72,6 +83,21 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Words in capitals may follow an IBAN and look like more of its groups, so its country tells where it ends."""
+    m = IBAN.search(text)
+    while m:
+        start, free = m.start(), m.start() + 4
+        ends = [i + 1 for i in range(start, m.end()) if text[i] != " "]
+        length = IBAN_LENGTHS.get(text[start : start + 2], len(ends))
+        for end in (ends[min(length, len(ends)) - 1], m.end()):
+            if not text[end : end + 1].isalnum() and passes_mod97(text[start:end].replace(" ", "")):
+                yield start, end
+                free = end
+                break
+        m = IBAN.search(text, free)
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     for start, end in _emails(text):
         yield "email", start, end
@@ -88,9 +114,8 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
         for m in PHONE.finditer(text):
             if 10 <= len(m[0].translate(NOT_DIGITS)) <= 15:
                 yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if passes_mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    for start, end in _ibans(text):
+        yield "iban", start, end
     for m in SOCIAL.finditer(text):
         yield "social", *m.span()
 

@@ -78,6 +78,10 @@ def test_personal_data_needs_valid_checksums_and_context():
     text = "Mail a.b@mail.example.com or 10.0.0.255, not 10.0.0.256. Card 4111 1111 1111 1111 but not 4111 1111 1111 1112, +49 (30) 1234567."
     assert [text[s:e] for _, s, e, _ in pii.personal_data(text)] == ["a.b@mail.example.com", "10.0.0.255", "4111 1111 1111 1111", "+49 (30) 1234567"]
     assert [k for k, *_ in pii.personal_data("bank account DE89 3704 0044 0532 0130 00 and DE88 3704 0044 0532 0130 00")] == ["iban"]
+    spanish, german = "ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00"
+    for text in (f"{spanish} BANK", f"{spanish} MY ACCOUNT", f"{spanish} {german}", f"{german} {spanish} IS IT", f"REF1 AB12 CODE {spanish}"):
+        found = [text[s:e] for k, s, e, _ in pii.personal_data(text) if k == "iban"]
+        assert found == sorted((i for i in (spanish, german) if i in text), key=text.index)
     assert not pii.personal_data("part 123-45-6789") and pii.personal_data("ssn 123-45-6789")
     assert pii.masked("x a@b.co y", pii.personal_data("x a@b.co y")) == "x [email] y"
 
