@@ -252,6 +252,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 
 
 def without_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents but for near copies: of each group the one with the smallest id stays. Rows with a NULL id stay."""
-    copies = near_duplicates(docs, key=key, text=text).where("doc_id <> component_id").select(F.col("doc_id").alias(key)).distinct()
-    return docs.join(copies.hint("shuffle_hash"), key, "left_anti")
+    """The documents but for near copies: of each group the one with the smallest id stays.
+
+    Of rows that repeat both id and text one stays. An id with several texts keeps them
+    all, unless each is a copy of another document's. Rows with a NULL id are only
+    compared with each other, and only for equal texts.
+    """
+    near = near_duplicates(docs, key=key, text=text).groupBy(F.col("doc_id").alias(key))
+    copies = near.agg(F.max(F.col("doc_id") == F.col("component_id")).alias("own")).where("not own").select(key)
+    return docs.join(copies.hint("shuffle_hash"), key, "left_anti").dropDuplicates([key, text])

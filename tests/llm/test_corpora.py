@@ -75,6 +75,14 @@ def test_copies_link_whatever_order_they_are_read_in(spark):
         assert found == {5: (5, 2), 7: (5, 2), 900: (5, 2)}
 
 
+def test_one_of_repeated_rows_stays(spark):
+    one, two = (" ".join(f"{w}{i}" for i in range(20)) for w in "ab")
+    rows = [(3, one), (3, one), (5, one), (7, one), (7, two), (7, two), (8, None), (8, None), (None, two), (None, two), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = [tuple(r) for r in ngram_join.without_near_copies(docs).collect()]
+    assert sorted(left, key=str) == sorted([(3, one), (7, one), (7, two), (8, None), (None, one), (None, two)], key=str)
+
+
 def test_first_fit_takes_the_first_bin_with_room():
     rng = random.Random(2)
     lengths = [rng.randrange(1, 101) for _ in range(300)]
