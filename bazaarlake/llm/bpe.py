@@ -1,10 +1,11 @@
 """Byte-pair encoding by dynamic programming over prefixes.
 
-Every prefix of a word has exactly one last token in its correct encoding. For
-each end position an Aho-Corasick automaton lists the vocabulary entries that end
-there; the right one is the entry that merging in rank order would leave standing
-next to the last token of the prefix before it. Following the stored last tokens
-back from the end of the word gives the exact ids, without running the merges.
+Every prefix of a word has exactly one last token in its correct encoding. The
+vocabulary entries that end at a position are the longest one and those that the
+suffix links lead to from there; the right one is the entry that merging in rank order
+would leave standing next to the last token of the prefix before it. Following the
+stored last tokens back from the end of the word gives the exact ids, without running
+the merges. Prefixes are solved only where a longer one asks for them.
 
 `PrefixEncoder` reads the JSON file of a word-end BPE tokenizer (Unicode NFC,
 white space to one space, lower case, a split pattern, byte-level symbols) and
@@ -20,7 +21,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from math import inf
 from struct import pack
 
@@ -30,22 +31,21 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 WORD_END = "\n"
-CACHE_CHUNKS = 600_000
-CACHE_WORDS = 300_000
+CACHE_CHUNKS = 900_000
 CACHE_PAIRS = 500_000
 #: Characters that Python counts as white space but the tokenizer does not.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 WHITE_SPACE = regex.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte value."""
+def byte_symbols() -> dict[int, int]:
+    """The byte value that each printable character of the vocabulary stands for."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = (b for b in range(256) if b not in shown)
-    code = {b: 256 + k for k, b in enumerate(hidden)}
-    return [chr(code.get(b, b)) for b in range(256)]
+    return {b: b for b in shown} | {256 + k: b for k, b in enumerate(hidden)}
 
 
 class _Remembered(dict):
@@ -70,7 +70,7 @@ class PrefixEncoder:
     """Encodes and decodes with the vocabulary of one tokenizer file's text."""
 
     def __init__(self, spec: str):
-        parts = json.loads(spec)
+        self._spec, parts = spec, json.loads(spec)
         model, suffix = parts["model"], parts["model"]["end_of_word_suffix"]
         steps = [s["type"] for s in parts["normalizer"]["normalizers"]]
         if model["type"] != "BPE" or not suffix or steps != ["NFC", "Replace", "Lowercase"]:
@@ -80,21 +80,23 @@ class PrefixEncoder:
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.special_pattern = regex.compile("|".join(map(regex.escape, self.special)) or "(?!)")
         self.tokens = {i: t for t, i in (vocab | self.special).items()}
-        self.symbols = {b: s for b, s in enumerate(byte_symbols())}
         self.born = dict.fromkeys(vocab.values(), -1)
         self.halves: dict[int, tuple[int, int]] = {}
         self.joined: dict[tuple[int, int], int] = {}
         for rank, (a, b) in enumerate(model["merges"]):
             whole, pair = vocab[a + b], (vocab[a], vocab[b])
             self.born[whole], self.halves[whole], self.joined[pair] = rank, pair, rank
+        #: Tokens by the bytes they stand for, last one first: each byte as one character, the word end as `WORD_END`.
+        bare, values = {t: t.removesuffix(suffix) for t in vocab}, byte_symbols()
+        self.backwards = {(b.translate(values) + WORD_END * (b != t))[::-1]: vocab[t] for t, b in bare.items()}
+        self.lengths = {i: len(form) for form, i in self.backwards.items()}
+        self.longest = max(self.lengths.values())
         self.endings = ahocorasick.Automaton()
-        for token, i in vocab.items():
-            bare = token.removesuffix(suffix)
-            form = bare + WORD_END if bare != token else token
-            self.endings.add_word(form, (i, len(form)))
-        self.endings.make_automaton()
+        for form in self.backwards:
+            self.endings.add_word(form, True)
+        #: The next shorter token that ends as this one does.
+        self.shorter = {i: self._longest_of(form, len(form) - 1) for form, i in self.backwards.items()}
         self._pairs: dict[int, bool] = {}
-        self._words = _Remembered(self._packed_word, CACHE_WORDS)
         self._chunks = _Remembered(self._encode_chunk, CACHE_CHUNKS)
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -117,41 +119,82 @@ class PrefixEncoder:
             else:
                 return True
 
+    def _longest_of(self, backwards: str, most: int) -> int:
+        """The longest token of up to `most` bytes that a text read backwards starts with; -1 if none."""
+        for size in range(most, 0, -1):
+            token = self.backwards.get(backwards[:size])
+            if token is not None:
+                return token
+        return -1
+
+    def _met_pair(self, pair: int) -> bool:
+        """Remembers and tells whether the two tokens of `pair` stay apart."""
+        if len(self._pairs) >= CACHE_PAIRS:
+            self._pairs.clear()
+        found = self._pairs[pair] = pair >= 0 and self._stay_apart(pair >> 32, pair & 0xFFFFFFFF)
+        return found
+
     def encode_word(self, word: str) -> list[int]:
-        """Ids of one word that the split pattern matched."""
-        form = "".join(map(self.symbols.__getitem__, word.encode())) + WORD_END
-        pairs, size = self._pairs, len(form)
-        last, start, done = [-1] * (size + 1), [0] * (size + 1), 0
-        for end, (token, length) in self.endings.iter(form):
-            end += 1
-            if end == done:
-                continue
-            begin = end - length
-            if begin:
-                before = last[begin]
-                if before < 0:
-                    continue
-                pair = before << 32 | token
-                apart = pairs.get(pair)
-                if apart is None:
-                    if len(pairs) >= CACHE_PAIRS:
-                        pairs.clear()
-                    apart = pairs[pair] = self._stay_apart(before, token)
-                if not apart:
-                    continue
-            last[end], start[end], done = token, begin, end
-        ids, end = [], size
-        while end:
-            ids.append(last[end])
-            end = start[end]
+        """Ids of one word that the split pattern matched.
+
+        Positions count from the word's end: the prefix at `at` lacks the last `at` bytes.
+        """
+        form = WORD_END + word.encode().decode("latin-1")[::-1]
+        size, longest, pairs, lengths = len(form), self.longest, self._pairs, self.lengths
+        token_of, path = self.backwards.get, self.endings.longest_prefix
+        last: list[int | None] = [None] * size + [-1]
+        asked, at = [], 0
+        while True:
+            while last[at] is None:
+                ending = form[at : at + longest]
+                token = token_of(ending)
+                if token is None:
+                    token = self._longest_of(ending, path(ending))
+                asked.append((at, token))
+                at += lengths[token]
+            while asked:
+                here, token = asked.pop()
+                at = here + lengths[token]
+                before = last[at]
+                while at < size and before is not None:
+                    pair = before << 32 | token
+                    apart = pairs.get(pair)
+                    if self._met_pair(pair) if apart is None else apart:
+                        break
+                    token = self.shorter[token]
+                    if token < 0:
+                        break
+                    at = here + lengths[token]
+                    before = last[at]
+                if before is None:
+                    asked.append((here, token))
+                    break
+                last[here] = token
+            else:
+                break
+        ids, at = [], 0
+        while at < size:
+            ids.append(last[at])
+            at += lengths[ids[-1]]
         return ids[::-1]
 
-    def _packed_word(self, word: str) -> bytes:
-        ids = self.encode_word(word)
-        return pack(f"<{len(ids)}I", *ids)
+    @cached_property
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_str(self._spec)
+
+    def _split(self, chunk: str) -> list[str]:
+        """The words in text without white space. Characters newer than Python's own tables are left to the library's."""
+        if chunk.isascii() or all(unicodedata.category(c) != "Cn" for c in chunk):
+            return self.pattern.findall(chunk)
+        text = self._library.normalizer.normalize_str(chunk)
+        return [text[start:end] for _, (start, end) in self._library.pre_tokenizer.pre_tokenize_str(text)]
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        return b"".join(map(self._words.__getitem__, self.pattern.findall(chunk)))
+        words = [chunk] if chunk.isalpha() else self._split(chunk)
+        if len(words) != 1:
+            return b"".join(map(self._chunks.__getitem__, words))
+        ids = self.encode_word(words[0])
+        return pack(f"<{len(ids)}I", *ids)
 
     def _encode_plain(self, text: str) -> bytes:
         if not text.isascii():

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlake.llm import bpe, main_text, near_vectors, ngram_join, packing, pii, quality, secret_scan, token_counts, toxicity
+from bazaarlake.llm import bpe, fill_middle, main_text, mixing, near_vectors, ngram_join, packing, pii, quality, secret_scan, token_counts, toxicity
 from bazaarlake.llm.scratch import documents, stored
 from bazaarlake.plans.workspace import new_work_dir
 
@@ -113,3 +113,22 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).select("doc_id", "text")
     scored = toxicity.score_toxicity(docs, toxicity_model(docs, folder))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, and its source's target."""
+    return mixing.mix_sources(documents(spark, folder))
+
+
+def middle_out_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: where it was cut, and digests of the example and of the text rebuilt from it."""
+    made = fill_middle.fill_in_middle(documents(spark, folder).select("doc_id", "text"))
+    return made.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("example", 256).alias("output_sha256"),
+        F.sha2(fill_middle.original_text(), 256).alias("restored_sha256"),
+    )

@@ -37,6 +37,14 @@ def test_encoding_equals_the_tokenizers_library(text):
     assert own.decode(own.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_of_the_first_two_planes_is_encoded_as_the_library_does():
+    own, library = bpe.encoder(open(FILE, encoding="utf-8").read()), Tokenizer.from_file(FILE)
+    points = [chr(c) for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    texts = ["a" + "a1".join(points[i : i + 40]) for i in range(0, len(points), 40)]
+    found = (np.frombuffer(own.encode(t), "<u4").tolist() for t in texts)
+    assert all(f == e.ids for f, e in zip(found, library.encode_batch(texts, add_special_tokens=False), strict=True))
+
+
 def test_encoding_keeps_every_row(odd_texts):
     rows = bpe.encode_documents(odd_texts, FILE).collect()
     assert len(rows) == 7 and rows[0]["ids"] == b"" and rows[0]["decoded"] == "" and rows[0]["kept"] == "x"
