@@ -79,7 +79,7 @@ def _paths(words: DataFrame) -> DataFrame:
 
 
 def _edges(paths: DataFrame) -> DataFrame:
-    """`parent`, `label`, `child` and `is_word` (whether a word ends at the child)."""
+    """`parent`, `label` with its first `letter`, `child` and `is_word` (whether a word ends at the child)."""
     steps = F.transform(
         F.slice("depths", F.lit(2), F.size("depths") - 1), lambda end, i: F.struct(F.get("depths", i).alias("top"), end.alias("end"))
     )
@@ -88,28 +88,35 @@ def _edges(paths: DataFrame) -> DataFrame:
     return (
         pairs.select(_node("top").alias("parent"), label.alias("label"), _node("end").alias("child"), (F.col("end") == F.length("text")).alias("is_word"))
         .groupBy("parent", "label", "child")
-        .agg(F.max("is_word").alias("is_word"))
+        .agg(F.max("is_word").alias("is_word"), F.substring("label", 1, 1).alias("letter"))
     )
 
 
 def _advanced(states: DataFrame, edges: DataFrame) -> DataFrame:
-    """The states one level further down: along equal labels, and along others at the cost of the one edit."""
+    """The states one level further down: along the edge that reads as the word does, or any other at the cost of the one edit.
+
+    The next letter picks the one edge to go along without an edit; only states that
+    have their edit left meet all edges of their node.
+    """
     text, label, at = F.col("text"), F.col("label"), F.col("position")
     long, fixed = F.length(label), F.greatest(F.lit(0), F.col("half") - at)
 
     def ahead(size: F.Column) -> F.Column:
         return F.substring(text, at + 1, size)
 
-    may_edit = (F.col("edits") == 0) & (long >= fixed) & (F.substring(label, F.lit(1), fixed) == ahead(fixed))
-    moves = [F.when(ahead(long) == label, F.struct((at + long).alias("position"), F.col("edits")))]
-    for size in (long - 1, long, long + 1):
-        whole = (at + size <= F.length(text)) & (F.levenshtein(ahead(size), label, 1) == 1)
-        moves.append(F.when(may_edit & whole, F.struct((at + size).alias("position"), F.lit(1).alias("edits"))))
-    joined = states.join(edges, F.col("node") == F.col("parent"))
-    moved = joined.select(
-        "backwards", "text", "half", F.col("child").alias("node"), F.concat("passed", "label").alias("passed"), "is_word", F.inline(F.array_compact(F.array(*moves)))
+    def moved(joined: DataFrame, position: F.Column, edits: F.Column) -> DataFrame:
+        passed = F.concat("passed", "label").alias("passed")
+        return joined.select("backwards", "text", "half", F.col("child").alias("node"), passed, position.alias("position"), edits.alias("edits"), "is_word")
+
+    here = F.col("node") == F.col("parent")
+    same = states.join(edges, here & (ahead(F.lit(1)) == F.col("letter"))).where(ahead(long) == label)
+    steps = F.filter(
+        F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda more: at + long + more),
+        lambda end: (end <= F.length(text)) & (F.levenshtein(F.substring(text, at + 1, end - at), label, 1) == 1),
     )
-    return moved.where((F.col("edits") == 0) | (F.col("position") < F.length("text")) | F.col("is_word"))
+    kept = (long >= fixed) & (F.substring(label, F.lit(1), fixed) == ahead(fixed))
+    changed = states.where("edits = 0").join(edges, here).where(kept).withColumn("end", F.explode(steps))
+    return moved(same, at + long, F.col("edits")).unionByName(moved(changed, F.col("end"), F.lit(1)))
 
 
 def near_words(words: DataFrame) -> DataFrame:
