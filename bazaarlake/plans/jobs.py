@@ -27,7 +27,7 @@ def built_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     scan stored tables instead of recomputing each model's lineage."""
     raw = read_source_tables(spark, folder)
     out = new_work_dir(spark, "build")
-    build_warehouse(Warehouse(spark, raw), out).collect()
+    build_warehouse(Warehouse(spark, raw), out)
     return open_warehouse(spark, raw, out)
 
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlake.operators import marts, partners, staging
+from bazaarlake.plans.workspace import new_work_dir
 
 MART_TABLES = [
     "dim_customers",
@@ -77,12 +78,15 @@ class Warehouse:
     def shared(self, name: str) -> DataFrame:
         """Model `name` for a reader that scans it more than once.
 
-        A stored model is returned as is; otherwise it is checkpointed to the
-        session's checkpoint folder once and every later reader uses that copy,
-        so the branches of one plan do not each recompute its joins.
+        A stored model is returned as is; otherwise it is written once, as Parquet in
+        the session's checkpoint folder, and every later reader scans its own columns
+        of that copy, so the branches of one plan do not each recompute its joins.
         """
         if name not in self._stored:
-            self.materialize(name, self.table(name).checkpoint(eager=True))
+            path = new_work_dir(self.spark, name)
+            schema = self.table(name).schema
+            _write_table(self.table(name), path)
+            self.materialize(name, self.spark.read.schema(schema).parquet(path))
         return self.table(name)
 
     def materialize(self, name: str, df: DataFrame) -> None:
@@ -176,8 +180,11 @@ class Warehouse:
         return partners.partner_kpi_summary(partner_orders, self.table("partner_scorecard"))
 
 
-def _write_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def _write_table(df: DataFrame, path: str) -> int:
+    """Writes `df` and returns its number of rows, counted while they are written."""
+    written = Observation()
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return written.get["rows"]
 
 
 def build_warehouse(warehouse: Warehouse, out_dir: str) -> DataFrame:
@@ -186,24 +193,15 @@ def build_warehouse(warehouse: Warehouse, out_dir: str) -> DataFrame:
     Each table replaces its previous version. The seller-order table is written
     first among the analytics and read back, so monthly performance, the
     scorecard and the KPI summary all read the stored rows instead of
-    recomputing the joins. Returns (table_name, row_count) read from the
-    written tables.
+    recomputing the joins. Returns (table_name, row_count); no table is read again
+    for its count.
     """
-    spark = warehouse.spark
+    spark, counts = warehouse.spark, []
     for name in WAREHOUSE_TABLES:
         path = f"{out_dir}/{name}"
-        _write_table(warehouse.table(name), path)
+        counts.append((name, _write_table(warehouse.table(name), path)))
         warehouse.materialize(name, spark.read.parquet(path))
-    counts = [
-        warehouse.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name in WAREHOUSE_TABLES
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
 def open_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: str, **options) -> Warehouse:

@@ -4,7 +4,8 @@ Transactional tables are partitioned by `_partition_month`. A load replaces
 exactly the months that have a landed file: months with rows through Spark's
 dynamic partition overwrite, header-only months by overwriting that month's
 folder with no rows. Months without a file keep their rows. Seeds are replaced
-whole. Every load upserts the load manifest, one row per (table, partition),
+whole, by a new version that readers see once it is complete, so a malformed file costs
+no rows. Every load upserts the load manifest, one row per (table, partition),
 which is written as a new version so a failed run never leaves it half-written.
 
 A load stopped at any point and run again converges to the same raw rows:
@@ -27,6 +28,7 @@ from bazaarlake.sources.csv_files import read_csv_exact, table_path
 from bazaarlake.sources.landing import MONTH
 from bazaarlake.sources.schemas import SOURCE_COLUMNS, text_schema
 from bazaarlake.sources.tables import SEED_TABLES, TRANSACTIONAL_TABLES
+from bazaarlake.sources.versions import current_folder, write_version
 
 log = logging.getLogger(__name__)
 
@@ -65,8 +67,11 @@ def raw_schema(table: str) -> StructType:
 
 
 def read_raw_table(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
-    """A raw table with its declared schema (so months stay text)."""
-    return spark.read.schema(raw_schema(table)).parquet(f"{raw_dir}/{table}")
+    """A raw table with its declared schema (so months stay text); the latest version of a seed."""
+    path = f"{raw_dir}/{table}"
+    if table in SEED_TABLES:
+        path = current_folder(spark, f"{path}/current") or path
+    return spark.read.schema(raw_schema(table)).parquet(path)
 
 
 def read_raw_tables(spark: SparkSession, raw_dir: str, tables: list[str] | None = None) -> dict[str, DataFrame]:
@@ -220,6 +225,8 @@ def load_seed_snapshots(
 ) -> DataFrame:
     """Replace each raw seed table whose file is present; keep and warn otherwise.
 
+    A malformed file raises an error and leaves its table as it was.
+
     Returns the manifest rows of the seeds loaded now (partition_key 'whole').
     """
     loaded_at = loaded_at or run_timestamp()
@@ -233,8 +240,7 @@ def load_seed_snapshots(
             log.warning("no seed file for %s; raw table left as it is", table)
             continue
         out = rows.select(*SOURCE_COLUMNS[table], zoneless(loaded_at).alias(LOADED_AT))
-        out.write.mode("overwrite").parquet(f"{raw_dir}/{table}")
-        written = read_raw_table(spark, raw_dir, table).count()
+        written = spark.read.parquet(write_version(out, f"{raw_dir}/{table}")).count()
         new_rows.append((table, WHOLE, int(written), loaded_at))
     update = spark.createDataFrame(new_rows, MANIFEST_SCHEMA)
     upsert_manifest(spark, manifest_dir, update)

@@ -157,6 +157,36 @@ def test_missing_seed_keeps_the_old_table(spark, scratch):
     assert loader.read_raw_table(spark, raw, "products").count() == 1
 
 
+def malformed_file(folder, table):
+    """A made-up file whose last row is one field short, after many good ones."""
+    os.makedirs(folder, exist_ok=True)
+    columns = SOURCE_COLUMNS[table]
+    with open(f"{folder}/{table}.csv", "w") as f:
+        f.write("\n".join([",".join(columns), *[",".join(["x"] * len(columns))] * 5000, "x,x"]) + "\n")
+
+
+def test_malformed_seed_keeps_the_old_table(spark, scratch):
+    ld, sd, raw, man = loaded(spark, scratch)
+    loader.load_seed_snapshots(spark, sd, raw, man)
+    malformed_file(f"{scratch}/seed2", "sellers")
+    with pytest.raises(Exception):
+        loader.load_seed_snapshots(spark, f"{scratch}/seed2", raw, man)
+    assert [r.seller_id for r in loader.read_raw_table(spark, raw, "sellers").collect()] == ["s1"]
+    assert {r.row_count for r in loader.read_manifest(spark, man).collect()} == {1}
+
+
+def test_malformed_export_keeps_the_landing_zone(spark, scratch):
+    ld, sd, raw, man = loaded(spark, scratch)
+    os.makedirs(f"{scratch}/bad")
+    for name, df in frames(spark, minimal_tables()).items():
+        if name != "reviews":
+            write_csv(df, f"{scratch}/bad/{name}")
+    malformed_file(f"{scratch}/bad", "reviews")
+    with pytest.raises(Exception):
+        landing.land_monthly_exports(spark, f"{scratch}/bad", ld, sd)
+    assert loader.load_all(spark, ld, sd, raw, man).agg({"row_count": "sum"}).first()[0] == 12
+
+
 def test_stopped_load_then_rerun_matches_one_load(spark, scratch):
     ld, sd, raw, man = loaded(spark, scratch, two_month_tables())
     # a run that stopped after the first table and the first month
