@@ -9,7 +9,8 @@ them is links, however short they are. Menus, headers,
 footers, sidebars, notices, adverts, forms, scripts and reader comments are left out
 by element, role and class name, wherever they stand. A role or class name alone does
 not count against an element that holds the page's article or most of its text, such as
-a wrapper named for the sidebar it does without.
+a wrapper named for the sidebar it does without. Within the article, a name that has only
+one such word among others ("notice-period") needs links as a second sign.
 
 Defined results: a NULL or empty page, and a page without any text, has an empty
 text; broken and cut-off markup is read as far as it goes.
@@ -45,6 +46,8 @@ FURNITURE = frozenset(
 )
 #: Those of them that mark reader comments, which may be longer than the article.
 COMMENTS = frozenset("comment comments disqus replies respond".split())
+#: Words that say what shape an element has, not what it holds.
+SHAPES = frozenset("area bar block body box button buttons container content form group inner item items links list panel section slot unit wrap wrapper".split())
 WHOLE = ("article", "main")
 WORDS = re.compile("[a-z0-9]+")
 ODD_SECTION = re.compile(r"<!\[(?!CDATA\[)")
@@ -59,12 +62,15 @@ BESIDE_ARTICLE = 4
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "out", "named", "held", "clear", "leads", "points", "chars", "linked", "prose", "kept")
+    __slots__ = ("tag", "parent", "out", "named", "certain", "in_link", "held", "clear", "size", "links", "leads", "points", "chars", "linked", "prose", "kept")
 
     def __init__(self, tag: str, parent: _Node | None, out: bool, named: frozenset[str] = frozenset()):
         self.tag, self.parent, self.out, self.named = tag, parent, out, named
         #: Points of all text within, and of the text that stands in no named element further in.
         self.held, self.clear, self.leads = 0.0, 0.0, False
+        #: Whether a name says nothing but furniture, and the characters of all text within and of its links.
+        self.certain, self.size, self.links = False, 0, 0
+        self.in_link = tag == "a" or (parent is not None and parent.in_link)
         self.points, self.chars, self.linked, self.prose, self.kept = 0.0, 0, 0, False, False
 
 
@@ -108,16 +114,18 @@ class _Page(HTMLParser):
         out = parent.out or tag in LEFT_OUT
         if not out and tag == "header":
             out = not any(n.tag in WHOLE for n in self.open)
-        words = frozenset()
+        words, certain = frozenset(), False
         if not out and tag not in ("html", "body", "main"):
             named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
             words = FURNITURE.intersection(WORDS.findall(named)) if named else words
             if tag == "article" and words.isdisjoint(("comment", "comments", "replies")):
                 words = frozenset()
+            certain = any(FURNITURE & set(parts) and set(parts) <= FURNITURE | SHAPES for parts in map(WORDS.findall, named.split())) if words else False
             out = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         if words or (out and not parent.out):
             self.flush()
         self.nodes.append(node := _Node(tag, parent, out, words))
+        node.certain = certain
         self.open.append(node)
 
     def handle_endtag(self, tag: str) -> None:
@@ -131,7 +139,7 @@ class _Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1].out:
             self.line.append(data)
-            if any(n.tag == "a" for n in self.open[-4:]):
+            if self.open[-1].in_link:
                 self.linked += len(data)
 
 
@@ -143,11 +151,15 @@ def _leave_out_furniture(page: _Page) -> None:
     """Drops the text of elements named as furniture, but for those that hold the article or most of the page."""
     if not any(n.named for n in page.nodes):
         return
-    for holder, text, _ in page.blocks:
+    for holder, text, linked in page.blocks:
         holder.held += _points(text)
         holder.clear = holder.held
+        holder.size += len(text)
+        holder.links += linked
     for node in reversed(page.nodes[1:]):
         node.parent.held += node.held
+        node.parent.size += node.size
+        node.parent.links += node.links
         node.parent.clear += 0 if node.named else node.clear
     inner: set[_Node] = set()
     for tag in WHOLE:
@@ -164,7 +176,8 @@ def _leave_out_furniture(page: _Page) -> None:
         if node.named and not node.out:
             beside = led and not node.leads and node not in inner
             most = node.held > (BESIDE_ARTICLE if beside else 1) * (root.held - node.held)
-            stands = most and (node.leads or not clear) if node.named & COMMENTS else most or node.leads
+            passage = node in inner and not node.certain and node.links < LINKED_SHARE * node.size
+            stands = most and (node.leads or not clear) if node.named & COMMENTS else most or node.leads or passage
             node.out = not stands
             clear += node.clear if stands else 0
     page.blocks = [block for block in page.blocks if not block[0].out]

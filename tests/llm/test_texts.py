@@ -82,6 +82,23 @@ def test_main_text_stays_in_wrappers_named_for_furniture():
     assert main_text.main_text(f"<div><p>Long, full text.</p></div>{comments}") == "Long, full text."
 
 
+def test_main_text_keeps_passages_whose_names_hold_a_furniture_word():
+    kept = ['section class="social-history"', 'p class="notice-period"', 'p id="search-results"', 'p class="text-alert"']
+    gone = ['div class="cookie-notice"', 'div class="share-bar"', 'div class="user-comments"', 'p class="ad"']
+    parts = [f"<{name}>Part {i}, of it.</{name.split()[0]}>" for i, name in enumerate(kept + gone)]
+    links = "<b><i><u><s><em>".join(['<div class="related-reading"><a href="/">', "Read this, and that</a></div>"])
+    page = f"<body><article><h1>Title</h1><p>First, part of it.</p>{''.join(parts)}{links}</article></body>"
+    assert main_text.main_text(page) == "\n".join(["Title", "First, part of it.", *[f"Part {i}, of it." for i in range(4)]])
+
+
+def test_main_text_of_odd_rows(spark):
+    page = "<article><p>Text, of it.</p></article>"
+    pages = spark.createDataFrame([(1, page, "x"), (1, page, "x"), (2, None, "x"), (None, "", "x")], "page_id long, html string, text string")
+    found = main_text.extract_main_text(pages)
+    assert sorted(r["text"] for r in found.collect()) == ["", "", "Text, of it.", "Text, of it."]
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_personal_data_needs_valid_checksums_and_context():
     text = "Mail a.b@mail.example.com or 10.0.0.255, not 10.0.0.256. Card 4111 1111 1111 1111 but not 4111 1111 1111 1112, +49 (30) 1234567."
     assert [text[s:e] for _, s, e, _ in pii.personal_data(text)] == ["a.b@mail.example.com", "10.0.0.255", "4111 1111 1111 1111", "+49 (30) 1234567"]
