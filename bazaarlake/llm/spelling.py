@@ -79,24 +79,28 @@ def _paths(words: DataFrame) -> DataFrame:
 
 
 def _edges(paths: DataFrame) -> DataFrame:
-    """`parent`, `label` with its first `letter`, `child` and `is_word` (whether a word ends at the child)."""
+    """`parent`, `label` with its first `letter`, `child`, `is_word` (whether a word ends at the child) and the
+    letters that `follow` the child."""
     steps = F.transform(
         F.slice("depths", F.lit(2), F.size("depths") - 1), lambda end, i: F.struct(F.get("depths", i).alias("top"), end.alias("end"))
     )
     pairs = paths.select("backwards", "text", F.inline(steps))
     label = F.substring(F.col("text"), F.col("top") + 1, F.col("end") - F.col("top"))
-    return (
+    edges = (
         pairs.select(_node("top").alias("parent"), label.alias("label"), _node("end").alias("child"), (F.col("end") == F.length("text")).alias("is_word"))
         .groupBy("parent", "label", "child")
         .agg(F.max("is_word").alias("is_word"), F.substring("label", 1, 1).alias("letter"))
     )
+    onward = edges.groupBy(F.col("parent").alias("child")).agg(F.array_join(F.collect_set("letter"), "").alias("follow"))
+    return edges.join(onward, "child", "left").fillna({"follow": ""})
 
 
 def _advanced(states: DataFrame, edges: DataFrame) -> DataFrame:
     """The states one level further down: along the edge that reads as the word does, or any other at the cost of the one edit.
 
     The next letter picks the one edge to go along without an edit; only states that
-    have their edit left meet all edges of their node.
+    have their edit left meet all edges of their node. States that can neither end nor go
+    on are dropped at once.
     """
     text, label, at = F.col("text"), F.col("label"), F.col("position")
     long, fixed = F.length(label), F.greatest(F.lit(0), F.col("half") - at)
@@ -106,7 +110,12 @@ def _advanced(states: DataFrame, edges: DataFrame) -> DataFrame:
 
     def moved(joined: DataFrame, position: F.Column, edits: F.Column) -> DataFrame:
         passed = F.concat("passed", "label").alias("passed")
-        return joined.select("backwards", "text", "half", F.col("child").alias("node"), passed, position.alias("position"), edits.alias("edits"), "is_word")
+        state = joined.select(
+            "backwards", "text", "half", F.col("child").alias("node"), passed, position.alias("position"), edits.alias("edits"), "is_word", "follow"
+        )
+        goes_on = F.contains("follow", F.substring(text, at + 1, F.lit(1)))
+        alive = (F.col("edits") == 0) | F.when(at == F.length(text), F.col("is_word")).otherwise(goes_on)
+        return state.where(alive).drop("follow")
 
     here = F.col("node") == F.col("parent")
     same = states.join(edges, here & (ahead(F.lit(1)) == F.col("letter"))).where(ahead(long) == label)
