@@ -16,8 +16,11 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable, Mapping
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
@@ -286,13 +289,36 @@ def check_idempotent_load(spark: SparkSession, landing_dir: str, seed_dir: str,
     load_all(spark, landing_dir, seed_dir, raw_dir, manifest_dir)
     before = {t: read_raw_table(spark, raw_dir, t).drop(LOADED_AT).checkpoint(eager=True) for t in tables}
     load_all(spark, landing_dir, seed_dir, raw_dir, manifest_dir)
-    frames = []
-    for t in tables:
-        after = read_raw_table(spark, raw_dir, t).drop(LOADED_AT)
-        b, a = before[t], after
-        changed = b.exceptAll(a).unionByName(a.exceptAll(b)).agg(F.count(F.lit(1)).alias("changed_rows"))
-        counts = b.agg(F.count(F.lit(1)).alias("rows_before")).crossJoin(
-            a.agg(F.count(F.lit(1)).alias("rows_after"))
-        )
-        frames.append(counts.crossJoin(changed).select(F.lit(t).alias("table_name"), "rows_before", "rows_after", "changed_rows"))
-    return reduce(lambda x, y: x.unionByName(y), frames)
+    return reduce(DataFrame.unionByName, [_compared(t, before[t], read_raw_table(spark, raw_dir, t).drop(LOADED_AT)) for t in tables])
+
+
+def _compared(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """(table_name, rows_before, rows_after, changed_rows): the last counts rows, with their repeats, in only one of the two."""
+    changed = before.exceptAll(after).unionByName(after.exceptAll(before)).agg(F.count(F.lit(1)).alias("changed_rows"))
+    counts = before.agg(F.count(F.lit(1)).alias("rows_before")).crossJoin(after.agg(F.count(F.lit(1)).alias("rows_after")))
+    return counts.crossJoin(changed).select(F.lit(table).alias("table_name"), "rows_before", "rows_after", "changed_rows")
+
+
+def check_failed_load(spark: SparkSession, raw_dir: str, manifest_dir: str, loads: Mapping[str, Callable[[], object]]) -> DataFrame:
+    """Run loads that ought to fail, one for each raw table, and compare the tables with what they were.
+
+    Returns (table_name, load_failed, rows_before, rows_after, changed_rows), all columns
+    compared; a correct loader fails every time and changes no row. A changed load
+    manifest raises an error.
+    """
+    before = {t: read_raw_table(spark, raw_dir, t).checkpoint(eager=True) for t in loads}
+    manifest = read_manifest(spark, manifest_dir).checkpoint(eager=True)
+    failed = {}
+    for table, load in loads.items():
+        try:
+            load()
+            failed[table] = False
+        except (PySparkException, Py4JJavaError) as error:
+            log.info("the load of %s failed: %s", table, error)
+            failed[table] = True
+    now = read_manifest(spark, manifest_dir)
+    if all(failed.values()) and _compared("manifest", manifest, now).first()["changed_rows"]:
+        raise RuntimeError("a failed load changed the load manifest")
+    rows = [_compared(t, before[t], read_raw_table(spark, raw_dir, t)).withColumn("load_failed", F.lit(failed[t])) for t in loads]
+    report = reduce(DataFrame.unionByName, rows).select("table_name", "load_failed", "rows_before", "rows_after", "changed_rows")
+    return report.checkpoint(eager=True)

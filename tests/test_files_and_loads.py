@@ -175,6 +175,16 @@ def test_malformed_seed_keeps_the_old_table(spark, scratch):
     assert {r.row_count for r in loader.read_manifest(spark, man).collect()} == {1}
 
 
+def test_failed_loads_are_told_from_others(spark, scratch):
+    ld, sd, raw, man = loaded(spark, scratch)
+    loader.load_all(spark, ld, sd, raw, man)
+    malformed_file(f"{scratch}/seed2", "sellers")
+    write_csv(frames(spark, {"customers": [("c2", "u2", "1", "x", "SP")] * 2})["customers"], f"{scratch}/seed3/customers")
+    loads = {t: lambda n=n: loader.load_seed_snapshots(spark, f"{scratch}/seed{n}", raw, man) for t, n in (("sellers", 2), ("customers", 3))}
+    found = {tuple(r) for r in loader.check_failed_load(spark, raw, man, loads).collect()}
+    assert found == {("sellers", True, 1, 1, 0), ("customers", False, 1, 2, 3)}
+
+
 def test_malformed_export_keeps_the_landing_zone(spark, scratch):
     ld, sd, raw, man = loaded(spark, scratch)
     os.makedirs(f"{scratch}/bad")
