@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlake.operators import marts, partners, staging
@@ -180,11 +181,8 @@ class Warehouse:
         return partners.partner_kpi_summary(partner_orders, self.table("partner_scorecard"))
 
 
-def _write_table(df: DataFrame, path: str) -> int:
-    """Writes `df` and returns its number of rows, counted while they are written."""
-    written = Observation()
-    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return written.get["rows"]
+def _write_table(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)
 
 
 def build_warehouse(warehouse: Warehouse, out_dir: str) -> DataFrame:
@@ -193,15 +191,16 @@ def build_warehouse(warehouse: Warehouse, out_dir: str) -> DataFrame:
     Each table replaces its previous version. The seller-order table is written
     first among the analytics and read back, so monthly performance, the
     scorecard and the KPI summary all read the stored rows instead of
-    recomputing the joins. Returns (table_name, row_count); no table is read again
-    for its count.
+    recomputing the joins. Returns (table_name, row_count), counted from the written
+    files only when asked for.
     """
-    spark, counts = warehouse.spark, []
+    spark = warehouse.spark
     for name in WAREHOUSE_TABLES:
         path = f"{out_dir}/{name}"
-        counts.append((name, _write_table(warehouse.table(name), path)))
+        _write_table(warehouse.table(name), path)
         warehouse.materialize(name, spark.read.parquet(path))
-    return spark.createDataFrame(counts, "table_name string, row_count long")
+    counts = [warehouse.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n in WAREHOUSE_TABLES]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def open_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: str, **options) -> Warehouse:
