@@ -77,3 +77,26 @@ def exact_quantiles(df: DataFrame, specs: list[tuple[str, str, float]]) -> DataF
         v = "_vd" if decimal_input[i] else "_vx"
         out.append(F.max(F.when(F.col("_m") == i, F.col(v))).alias(name))
     return values.agg(*out)
+
+
+def exact_quantiles_by(df: DataFrame, group: str, specs: list[tuple[str, str, float]]) -> DataFrame:
+    """`group` and a double column per (output name, input column, level) in `specs`, for every group with values.
+
+    All groups are ranked together, so one that holds most rows is spread over many tasks.
+    """
+    entries = [F.struct(F.lit(i).alias("_m"), F.lit(q).alias("_q"), F.col(col).cast("double").alias("_x")) for i, (_, col, q) in enumerate(specs)]
+    stacked = df.select(F.col(group).alias("_g"), F.inline(F.array(*entries))).where("_x is not null")
+    counted = stacked.groupBy("_g", "_m", "_q", "_x").agg(F.count("*").alias("_c"))
+    ranked = global_running_total(counted, [F.col("_g"), F.col("_m"), F.col("_x")], "_c", "_end")
+    sizes = ranked.groupBy("_g", "_m").agg(F.sum("_c").alias("_n"), F.min(F.col("_end") - F.col("_c")).alias("_first"))
+    h, end = (F.col("_n") - 1) * F.col("_q"), F.col("_end") - F.col("_first")
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((end > position) & (end - F.col("_c") <= position), F.col("_x")))
+
+    ends = ranked.join(sizes, ["_g", "_m"]).groupBy("_g", "_m").agg(
+        at(F.floor(h)).alias("_lo"), at(F.ceil(h)).alias("_hi"), F.max(h - F.floor(h)).alias("_part")
+    )
+    value = F.col("_lo") + F.col("_part") * (F.col("_hi") - F.col("_lo"))
+    out = [F.max(F.when(F.col("_m") == i, value)).alias(name) for i, (name, _, _) in enumerate(specs)]
+    return ends.groupBy(F.col("_g").alias(group)).agg(*out)

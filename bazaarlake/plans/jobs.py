@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaarlake.operators import approx, audits, delays, insights, partners, quality
+from bazaarlake.operators import approx, audits, delays, followup, insights, late_risk, partners, quality
 from bazaarlake.plans.warehouse import Warehouse, build_warehouse, open_warehouse
 from bazaarlake.plans.workspace import new_work_dir
 from bazaarlake.sources import export, landing
@@ -313,6 +313,19 @@ def complaint_terms(spark: SparkSession, folder: str) -> DataFrame:
     return delays.complaint_terms(wh.table("stg_reviews"), wh.table("stg_orders"))
 
 
+def at_risk_followup(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether sellers improve after they enter the weekly at-risk queue."""
+    wh = warehouse(spark, folder)
+    # The seller-orders are read for the weekly rates and again for what followed.
+    return followup.at_risk_followup(wh.shared("partner_order_performance"), wh.table("dim_sellers"), wh.min_orders_for_risk)
+
+
+def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability, at purchase, that each order arrives after its promised date."""
+    names = ("stg_orders", "stg_order_items", "dim_customers", "dim_sellers")
+    return late_risk.late_delivery_risk(*map(warehouse(spark, folder).table, names))
+
+
 # audits
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Payments against item price plus freight, per known order."""
