@@ -98,9 +98,10 @@ def _edges(paths: DataFrame) -> DataFrame:
 def _advanced(states: DataFrame, edges: DataFrame) -> DataFrame:
     """The states one level further down: along the edge that reads as the word does, or any other at the cost of the one edit.
 
-    The next letter picks the one edge to go along without an edit; only states that
-    have their edit left meet all edges of their node. States that can neither end nor go
-    on are dropped at once.
+    States that have their edit left meet all edges of their node; for the others the next
+    letter picks the one edge to go along. An edit inserts a letter or replaces one by a
+    later letter: the other word of the pair finds the rest. States that can neither end
+    nor go on are dropped at once.
     """
     text, label, at = F.col("text"), F.col("label"), F.col("position")
     long, fixed = F.length(label), F.greatest(F.lit(0), F.col("half") - at)
@@ -108,24 +109,24 @@ def _advanced(states: DataFrame, edges: DataFrame) -> DataFrame:
     def ahead(size: F.Column) -> F.Column:
         return F.substring(text, at + 1, size)
 
-    def moved(joined: DataFrame, position: F.Column, edits: F.Column) -> DataFrame:
-        passed = F.concat("passed", "label").alias("passed")
-        state = joined.select(
-            "backwards", "text", "half", F.col("child").alias("node"), passed, position.alias("position"), edits.alias("edits"), "is_word", "follow"
-        )
-        goes_on = F.contains("follow", F.substring(text, at + 1, F.lit(1)))
-        alive = (F.col("edits") == 0) | F.when(at == F.length(text), F.col("is_word")).otherwise(goes_on)
-        return state.where(alive).drop("follow")
+    def alive(end: F.Column) -> F.Column:
+        onward = F.contains("follow", F.substring(text, end + 1, F.lit(1)))
+        return F.when(end < F.length(text), onward).otherwise((end == F.length(text)) & F.col("is_word"))
 
     here = F.col("node") == F.col("parent")
-    same = states.join(edges, here & (ahead(F.lit(1)) == F.col("letter"))).where(ahead(long) == label)
-    steps = F.filter(
-        F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda more: at + long + more),
-        lambda end: (end <= F.length(text)) & (F.levenshtein(F.substring(text, at + 1, end - at), label, 1) == 1),
-    )
     kept = (long >= fixed) & (F.substring(label, F.lit(1), fixed) == ahead(fixed))
-    changed = states.where("edits = 0").join(edges, here).where(kept).withColumn("end", F.explode(steps))
-    return moved(same, at + long, F.col("edits")).unionByName(moved(changed, F.col("end"), F.lit(1)))
+    same = (ahead(long) == label) & (F.col("follow") != "")
+    inserted = alive(at + long - 1) & kept & (F.levenshtein(ahead(long - 1), label, 1) == 1)
+    replaced = alive(at + long) & (ahead(long) < label) & kept & (F.levenshtein(ahead(long), label, 1) == 1)
+    ways = [F.when(way, F.struct((at + size).alias("end"), F.lit(edits).alias("spent"))) for way, size, edits in ((same, long, 0), (inserted, long - 1, 1), (replaced, long, 1))]
+    unspent = states.where("edits = 0").join(edges, here & (same | inserted | replaced)).withColumn("way", F.explode(F.array(*ways))).where("way is not null")
+    next_edge = here & (ahead(F.lit(1)) == F.col("letter"))
+    spent = states.where("edits = 1").join(edges, next_edge).where((ahead(long) == label) & alive(at + long))
+    spent = spent.withColumn("way", F.struct((at + long).alias("end"), F.lit(1).alias("spent")))
+    return unspent.unionByName(spent).select(
+        "backwards", "text", "half", F.col("child").alias("node"), F.concat("passed", "label").alias("passed"),
+        F.col("way.end").alias("position"), F.col("way.spent").alias("edits"), "is_word",
+    )
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ def near_words(words: DataFrame) -> DataFrame:
         both = [F.when(F.col("backwards"), F.reverse(c)).otherwise(F.col(c)) for c in ("text", "passed")]
         found = found.unionByName(ended.select(both[0].alias("word"), both[1].alias("near")))
         states = reached.where((F.col("edits") == 0) | (F.col("position") < F.length("text"))).drop("is_word")
-    return found.distinct()
+    return found.unionByName(found.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
