@@ -2,10 +2,9 @@
 
 The q-quantile of n sorted values x0 <= ... <= x(n-1) is
 x[floor(h)] + (h - floor(h)) * (x[ceil(h)] - x[floor(h)]) with h = (n - 1) q.
-All requested columns are stacked into (metric, value) rows and counted by value, so
-that a value most rows share is one row. The counts are summed up in order
-(`ranking.global_running_total`), and only the values that cover positions floor(h)
-and ceil(h) of each metric are kept. Decimal columns are
+Approximate quantiles a little below and above q narrow each column down to a range
+that holds both positions. Values below the range are only counted, and those above it
+left out; the few inside are counted by value and ranked. Decimal columns are
 interpolated in exact decimal arithmetic, others in double.
 """
 
@@ -13,70 +12,71 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from bazaarlake.operators.ranking import global_running_total
 
 EXACT = "decimal(38,10)"
+#: How far the range reaches to either side of the level: ten times the error of the approximate quantiles.
+MARGIN, ACCURACY = 0.001, 10_000
+#: Columns with fewer values are ranked whole: the margin would be less than a few positions.
+FEW_VALUES = 5_000
+
+
+def _ranges(df: DataFrame, specs: list[tuple[str, str, float]]) -> DataFrame:
+    """One row: for each of `specs` the number `n` of values and the range to search, NULL where it is open."""
+    found = []
+    for _, col, level in specs:
+        near = F.percentile_approx(F.col(col).cast("double"), [max(level - MARGIN, 0.0), min(level + MARGIN, 1.0)], ACCURACY)
+        many = F.count(col) >= FEW_VALUES
+        found.append(F.struct(F.count(col).alias("n"), F.when(many, near[0]).alias("low"), F.when(many, near[1]).alias("high")))
+    return df.agg(F.array(*found).alias("_ranges"))
 
 
 def exact_quantiles(df: DataFrame, specs: list[tuple[str, str, float]]) -> DataFrame:
     """One row with a column per (output name, input column, level) in `specs`.
 
     NULL inputs are ignored; a column without values gives NULL. Decimal inputs
-    give decimal(38,10) results, other inputs doubles.
+    give decimal(38,10) results, other inputs doubles. `df` is read twice, so pass a
+    stored table if its rows are costly to compute.
     """
-    decimal_input = [isinstance(df.schema[col].dataType, DecimalType) for _, col, _ in specs]
+    is_decimal = [isinstance(df.schema[col].dataType, DecimalType) for _, col, _ in specs]
     entries = []
     for i, (_, col, _) in enumerate(specs):
-        dec = F.col(col).cast(EXACT) if decimal_input[i] else F.lit(None).cast(EXACT)
-        dbl = F.lit(None).cast("double") if decimal_input[i] else F.col(col).cast("double")
-        entries.append(F.struct(F.lit(i).alias("_m"), dec.alias("_d"), dbl.alias("_x")))
-    stacked = df.select(F.inline(F.array(*entries))).where(F.col("_d").isNotNull() | F.col("_x").isNotNull())
-    counted = stacked.groupBy("_m", "_d", "_x").agg(F.count(F.lit(1)).alias("_c"))
-    ranked = global_running_total(counted, [F.col("_m"), F.col("_d"), F.col("_x")], "_c", "_end")
-
-    # One row per metric: how many values it has and where its run of positions starts.
-    per_metric = ranked.groupBy("_m").agg(F.sum("_c").alias("_n"), F.min(F.col("_end") - F.col("_c")).alias("_first"))
-    levels_d = F.array(*[F.lit(Decimal(repr(q))).cast(EXACT) for _, _, q in specs])
-    levels_x = F.array(*[F.lit(float(q)) for _, _, q in specs])
-    h_d = (F.col("_n") - 1).cast(EXACT) * F.element_at(levels_d, F.col("_m") + 1)
-    h_x = (F.col("_n") - 1).cast("double") * F.element_at(levels_x, F.col("_m") + 1)
-    is_dec = F.element_at(F.array(*[F.lit(d) for d in decimal_input]), F.col("_m") + 1)
-    h_floor = F.when(is_dec, F.floor(h_d)).otherwise(F.floor(h_x)).cast("bigint")
-    h_ceil = F.when(is_dec, F.ceil(h_d)).otherwise(F.ceil(h_x)).cast("bigint")
-    positions = per_metric.select(
-        "_m",
-        "_first",
-        h_floor.alias("_lo"),
-        h_ceil.alias("_hi"),
-        (h_d - F.floor(h_d)).alias("_frac_d"),
-        (h_x - F.floor(h_x)).alias("_frac_x"),
-    )
-    # At most one row per requested metric: a bounded broadcast.
-    picked = ranked.join(F.broadcast(positions), on="_m", how="inner")
-    end = F.col("_end") - F.col("_first")
-
-    def covers(position: str) -> Column:
-        return (end > F.col(position)) & (end - F.col("_c") <= F.col(position))
-
-    picked = picked.where(covers("_lo") | covers("_hi"))
-    ends = picked.groupBy("_m", "_frac_d", "_frac_x").agg(
-        F.max(F.when(covers("_lo"), F.col("_d"))).alias("_lo_d"),
-        F.max(F.when(covers("_hi"), F.col("_d"))).alias("_hi_d"),
-        F.max(F.when(covers("_lo"), F.col("_x"))).alias("_lo_x"),
-        F.max(F.when(covers("_hi"), F.col("_x"))).alias("_hi_x"),
+        exact = F.col(col) if is_decimal[i] else F.lit(None)
+        entries.append(
+            F.struct(F.lit(i).alias("_m"), exact.cast(EXACT).alias("_d"), F.col(col).cast("double").alias("_x"), F.get("_ranges", F.lit(i)).alias("_range"))
+        )
+    stacked = df.crossJoin(F.broadcast(_ranges(df, specs))).select(F.inline(F.array(*entries)))  # one row of ranges
+    low, high = F.col("_range.low"), F.col("_range.high")
+    inside = low.isNull() | (F.col("_x") >= low)
+    counted = (
+        stacked.where(F.col("_x").isNotNull() & (high.isNull() | (F.col("_x") <= high)))
+        .select("_m", F.col("_range.n").alias("_n"), inside.alias("_in"), F.when(inside, F.col("_d")).alias("_d"), F.when(inside, F.col("_x")).alias("_x"))
+        .groupBy("_m", "_n", "_in", "_d", "_x")
+        .agg(F.count("*").alias("_c"))
     )
-    value_d = (F.col("_lo_d") + F.col("_frac_d") * (F.col("_hi_d") - F.col("_lo_d"))).cast(EXACT)
-    value_x = F.col("_lo_x") + F.col("_frac_x") * (F.col("_hi_x") - F.col("_lo_x"))
-    values = ends.select("_m", value_d.alias("_vd"), value_x.alias("_vx"))
-    out = []
-    for i, (name, _, _) in enumerate(specs):
-        v = "_vd" if decimal_input[i] else "_vx"
-        out.append(F.max(F.when(F.col("_m") == i, F.col(v))).alias(name))
-    return values.agg(*out)
+    # False sorts first: the one row that counts all values below the range.
+    ranked = counted.withColumn("_end", F.sum("_c").over(Window.partitionBy("_m").orderBy("_in", "_d", "_x")))
+
+    ends, values = [], []
+    for i, (name, _, level) in enumerate(specs):
+        kind, value = (EXACT, "_d") if is_decimal[i] else ("double", "_x")
+        h = (F.col("_n") - 1).cast(kind) * F.lit(Decimal(repr(level)) if is_decimal[i] else level).cast(kind)
+
+        def at(position: Column) -> Column:
+            covers = F.col("_in") & (F.col("_end") > position) & (F.col("_end") - F.col("_c") <= position)
+            return F.max(F.when((F.col("_m") == i) & covers, F.col(value)))
+
+        part = F.max(F.when(F.col("_m") == i, h - F.floor(h)))
+        ends += [at(F.floor(h)).alias(f"_low{i}"), at(F.ceil(h)).alias(f"_high{i}"), part.alias(f"_part{i}")]
+        first, last, share = (F.col(f"_{end}{i}") for end in ("low", "high", "part"))
+        missed = share.isNotNull() & (first.isNull() | last.isNull())
+        error = F.raise_error(F.lit(f"{name} lies outside its approximate range")).cast(kind)
+        values.append(F.when(missed, error).otherwise((first + share * (last - first)).cast(kind)).alias(name))
+    return ranked.agg(*ends).select(*values)
 
 
 def exact_quantiles_by(df: DataFrame, group: str, specs: list[tuple[str, str, float]]) -> DataFrame:

@@ -120,6 +120,23 @@ def test_exact_quantiles_match_brute_force(spark):
     assert got.e50 is None
 
 
+def test_exact_quantiles_of_long_columns_match_brute_force(spark):
+    from decimal import Decimal
+
+    from bazaarlake.operators.quantiles import FEW_VALUES, exact_quantiles
+
+    rnd = random.Random(5)
+    # Nearly equal large amounts, rates most of which are 0, and one value throughout.
+    rows = [(Decimal(10**17 + rnd.randint(0, 900)) / 100, rnd.choice([0.0, 0.0, 0.0, rnd.random()]), 7.5) for _ in range(4 * FEW_VALUES)]
+    df = spark.createDataFrame(rows, "m decimal(38,2), r double, s double").repartition(4)
+    levels = [0.0, 0.5, 0.8, 0.9, 1.0]
+    got = exact_quantiles(df, [(f"{c}{i}", c, q) for c in "mrs" for i, q in enumerate(levels)]).first()
+    for i, q in enumerate(levels):
+        assert got[f"m{i}"] == _interpolated([r[0] for r in rows], Decimal(repr(q)))
+        assert abs(got[f"r{i}"] - _interpolated([r[1] for r in rows], q)) < 1e-12
+        assert got[f"s{i}"] == 7.5
+
+
 def test_incremental_follows_orders_landed_in_a_later_month(spark, scratch):
     import time
 
