@@ -1,9 +1,10 @@
 """Connected components of a graph given as a table of links.
 
 Alternates two steps until nothing changes: every node hands its larger neighbours
-to the smallest node it knows, then its smaller ones. Each step is a grouped minimum
-(combined before the shuffle, so a node with very many links is no burden) and a join,
-and the number of steps grows with the logarithm of the longest chain.
+to the smallest node it knows, then its smaller ones. Each step is a grouped minimum,
+combined before the shuffle, and a join. Nodes that hold a large share of all links are
+few, so they are joined by broadcast and their links stay where they are. The number of
+steps grows with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -14,10 +15,17 @@ from pyspark.sql import functions as F
 from bazaarlake.llm.scratch import stored
 
 
-def _handed_on(pairs: DataFrame, keep_node: bool) -> DataFrame:
+#: A node is busy if it has more than one in so many of all links; there are no more such nodes than this.
+BUSY_SHARE = 1_000
+
+
+def _handed_on(pairs: DataFrame, n_pairs: int, keep_node: bool) -> DataFrame:
     """Each neighbour linked to the smallest member of its node's group, and with `keep_node` the node too."""
-    least = pairs.groupBy("node").agg(F.least(F.min("neighbour"), F.col("node")).alias("root"))
-    moved = pairs.join(least, "node")
+    least = pairs.groupBy("node").agg(F.least(F.min("neighbour"), F.col("node")).alias("root"), F.count("*").alias("held"))
+    busy = least.where(F.col("held") > n_pairs // BUSY_SHARE + BUSY_SHARE).select("node", F.col("root").alias("busy_root"))
+    marked = pairs.join(F.broadcast(busy), "node", "left")
+    rest = marked.where("busy_root is null").drop("busy_root").join(least.drop("held"), "node")
+    moved = rest.unionByName(marked.where("busy_root is not null").withColumnRenamed("busy_root", "root"))
     if keep_node:
         moved = moved.select("neighbour", "root").unionByName(least.select(F.col("node").alias("neighbour"), "root"))
     else:
@@ -40,7 +48,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         down = edges.select(F.col("a").alias("node"), F.col("b").alias("neighbour"))
         up = edges.select(F.col("b").alias("node"), F.col("a").alias("neighbour"))
-        larger = _handed_on(down.unionByName(up), keep_node=False)
-        edges = stored(_handed_on(larger.select(F.col("a").alias("node"), F.col("b").alias("neighbour")), keep_node=True), "links")
+        larger = _handed_on(down.unionByName(up), 2 * state[0], keep_node=False)
+        smaller = larger.select(F.col("a").alias("node"), F.col("b").alias("neighbour"))
+        edges = stored(_handed_on(smaller, 2 * state[0], keep_node=True), "links")
     found = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return found.unionByName(found.select("component").distinct().select(F.col("component").alias("node"), "component"))

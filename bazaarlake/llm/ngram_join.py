@@ -10,6 +10,10 @@ orders of all shingles and intersects what they let through:
 2. The rest is ordered by how many documents hold a shingle, rarest first, and equal
    counts by a different hash in each order. Documents that share a prefix shingle are
    chained to each other. Linked documents lie in one chain under every order.
+   Shingles that very many documents hold, such as those of a licence, are known from a
+   sample of documents beforehand. They need no counting, so no task has to meet all
+   their holders: they are dealt by document too. The sample decides only where shingles
+   are counted and how common ones are ordered, never which documents are compared.
 3. Documents that no order parts are compared in blocks of bounded size, by exact
    counts of common shingles.
 
@@ -42,6 +46,10 @@ BLOCK_SHINGLES = 1_000_000
 #: Load of a document beside its shingles, which keeps blocks of short documents at a few thousand.
 DOCUMENT_LOAD = 400
 SHINGLE_BITS, SHINGLE_BYTES = 48, 6
+#: About how many sets are sampled for common shingles, and how many of them must hold one.
+SAMPLED_SETS, COMMON_FROM = 4_000, 40
+#: Counts of shingles end below this rank; common ones stand above it.
+COMMON_RANK = 1 << 14
 #: Factors of the hash that joins words to shingles and reorders shingles (odd 64-bit numbers).
 SPREAD, STIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -105,8 +113,35 @@ def _unpacked(rows: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, n
     return ids, sizes, np.repeat(np.arange(len(ids), dtype=np.int32), counts), found.view(np.int64).ravel()
 
 
-def _dealt_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
-    """All shingles, dealt into buckets by hash. Sets that were met before in the same task are skipped.
+def _common_shingles(docs: DataFrame, distinct: DataFrame, words: int) -> pd.DataFrame:
+    """`shingle` (sorted) and `held`, its holders in a sample of the distinct sets, for those that many hold.
+
+    A few thousand sets are sampled whatever the size of the table, which bounds the result.
+    """
+    share = min(1.0, SAMPLED_SETS / max(distinct.count(), 1))
+    sampled = docs.join(F.broadcast(distinct.sample(share, seed=1).select("doc_id")), "doc_id", "left_semi")
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text in batch["text"]:
+                yield pd.DataFrame({"shingle": (shingles(text, words) >> np.uint64(64 - SHINGLE_BITS)).astype(np.int64)})
+
+    held = sampled.select("text").mapInPandas(listed, "shingle long").groupBy("shingle").agg(F.count("*").alias("held"))
+    return held.where(F.col("held") >= COMMON_FROM).toPandas().astype("int64").sort_values("shingle", ignore_index=True)
+
+
+def _holders(found: np.ndarray, common: pd.DataFrame) -> np.ndarray:
+    """For each shingle the number of its holders in the sample, 0 if it is not common."""
+    if common.empty:
+        return np.zeros(len(found), np.int64)
+    known = common["shingle"].to_numpy()
+    at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+    return np.where(known[at] == found, common["held"].to_numpy()[at], 0)
+
+
+def _dealt_shingles(docs: DataFrame, words: int, buckets: int, common: pd.DataFrame) -> DataFrame:
+    """All shingles, dealt into buckets by hash, common ones by their document as well.
+    Sets that were met before in the same task are skipped.
 
     In place of a document's id stands the first half of its set's signature, which all
     copies have in common, so it does not matter which of them a task reads first.
@@ -114,8 +149,11 @@ def _dealt_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
 
     def packed(ids: list[int], sets: list[np.ndarray]) -> pd.DataFrame:
         sizes, found = np.array([len(s) for s in sets], np.int32), np.concatenate(sets) >> np.uint64(64 - SHINGLE_BITS)
-        place = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
-        return _packed((found % np.uint64(buckets)).astype(np.int32), np.array(ids, np.int64), sizes, place, found, SHINGLE_BYTES)
+        place, signs = np.repeat(np.arange(len(sets), dtype=np.int32), sizes), np.array(ids, np.int64)
+        spread = _holders(found.astype(np.int64), common) > 0
+        dealt_by = found.copy()
+        dealt_by[spread] = _mixed(found[spread] ^ signs.view(np.uint64)[place[spread]])
+        return _packed((dealt_by % np.uint64(buckets)).astype(np.int32), signs, sizes, place, found, SHINGLE_BYTES)
 
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         met: set[tuple[int, int]] = set()
@@ -138,8 +176,11 @@ def _dealt_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
     return docs.select("text").mapInPandas(dealt, PACKED)
 
 
-def _shared(rows: pd.DataFrame, buckets: int) -> pd.DataFrame:
-    """The bucket's shingles that several distinct sets hold, with their number on top, dealt anew by set."""
+def _shared(rows: pd.DataFrame, buckets: int, common: pd.DataFrame) -> pd.DataFrame:
+    """The bucket's shingles that several distinct sets hold, with their rank on top, dealt anew by set.
+
+    The rank is the number of those sets; common shingles stand above all others.
+    """
     ids, sizes, place, found = _unpacked(rows, SHINGLE_BYTES)
     once = np.zeros(len(ids), bool)
     once[np.unique(ids, return_index=True)[1]] = True
@@ -149,7 +190,9 @@ def _shared(rows: pd.DataFrame, buckets: int) -> pd.DataFrame:
     starts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
     held = np.diff(np.r_[starts, len(found)])
     held = np.repeat(held, held)
-    ranked, place = (found | np.minimum(held, (1 << 15) - 1) << SHINGLE_BITS)[held > 1], place[held > 1]
+    known = _holders(found, common)
+    rank = np.where(known > 0, COMMON_RANK + np.minimum(known, COMMON_RANK - 1), np.minimum(held, COMMON_RANK - 1))
+    ranked, place = (found | rank << SHINGLE_BITS)[rank > 1], place[rank > 1]
     bucket = (_mixed(ids.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
     return _packed(bucket[place], ids, sizes, place, ranked, 8)
 
@@ -206,7 +249,9 @@ def _candidates(docs: DataFrame, distinct: DataFrame, words: int, percent: int)
     """Documents that share enough shingles with others, once for each distinct set."""
     total = distinct.agg(F.sum("size")).first()[0] or 0
     buckets = max(total // BUCKET_SHINGLES + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    shared = _dealt_shingles(docs, words, buckets).groupBy("bucket").applyInPandas(lambda rows: _shared(rows, buckets), PACKED)
+    common = _common_shingles(docs, distinct, words)
+    dealt = _dealt_shingles(docs, words, buckets, common)
+    shared = dealt.groupBy("bucket").applyInPandas(lambda rows: _shared(rows, buckets, common), PACKED)
     whole = shared.groupBy("bucket").applyInPandas(lambda rows: _promising(rows, percent), "low long, size int, shared int, shingles binary")
     return whole.join(distinct.select("low", "doc_id", "copies"), "low").drop("low")
 

@@ -25,6 +25,12 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**{i: 1 for i in range(1, 31)}, **{i: 100 for i in range(100, 130)}, 200: 200, 205: 200}
 
 
+def test_components_of_a_node_with_most_links(spark):
+    links = [(5000, i) for i in range(1, 3000)] + [(i, i + 1) for i in range(6000, 6010)] + [(6003, 5000)]
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r["node"]: r["component"] for r in found} == {i: 1 for i in [*range(1, 3000), 5000, *range(6000, 6011)]}
+
+
 @pytest.mark.parametrize("cell_rows", [7, 1000])
 def test_near_vectors_equal_brute_force(spark, cell_rows):
     rng = np.random.default_rng(3)
@@ -40,11 +46,14 @@ def test_near_vectors_equal_brute_force(spark, cell_rows):
     assert {i: r["component_id"] for i, r in found.items()} == groups(range(97), links)
 
 
-def test_similar_documents_equal_brute_force(spark):
+@pytest.mark.parametrize("common_from", [3, ngram_join.COMMON_FROM])
+def test_similar_documents_equal_brute_force(spark, monkeypatch, common_from):
+    monkeypatch.setattr(ngram_join, "COMMON_FROM", common_from)
     rng = random.Random(5)
+    licence = [f"licence{i}" for i in range(15)]
     texts = []
-    for _ in range(12):
-        base = [f"w{rng.randrange(300)}" for _ in range(rng.randrange(6, 90))]
+    for n in range(12):
+        base = licence * (n % 2) + [f"w{rng.randrange(300)}" for _ in range(rng.randrange(6, 90))]
         for _ in range(5):
             words = base.copy()
             for _ in range(rng.randrange(3)):
