@@ -15,19 +15,28 @@ from pyspark.sql import functions as F
 from bazaarlake.llm.scratch import stored
 
 
+#: So many links are no burden even for a single task.
+FEW_LINKS = 1_000_000
 #: A node is busy if it has more than one in so many of all links; there are no more such nodes than this.
 BUSY_SHARE = 1_000
 
 
-def _handed_on(pairs: DataFrame, n_pairs: int, keep_node: bool) -> DataFrame:
-    """Each neighbour linked to the smallest member of its node's group, and with `keep_node` the node too."""
+def _with_root(pairs: DataFrame, n_pairs: int) -> DataFrame:
+    """The pairs with `root`, the smallest member of their node's group."""
     least = pairs.groupBy("node").agg(F.least(F.min("neighbour"), F.col("node")).alias("root"), F.count("*").alias("held"))
-    busy = least.where(F.col("held") > n_pairs // BUSY_SHARE + BUSY_SHARE).select("node", F.col("root").alias("busy_root"))
+    if n_pairs <= FEW_LINKS:
+        return pairs.join(least.drop("held"), "node")
+    busy = least.where(F.col("held") > n_pairs / BUSY_SHARE).select("node", F.col("root").alias("busy_root"))
     marked = pairs.join(F.broadcast(busy), "node", "left")
     rest = marked.where("busy_root is null").drop("busy_root").join(least.drop("held"), "node")
-    moved = rest.unionByName(marked.where("busy_root is not null").withColumnRenamed("busy_root", "root"))
+    return rest.unionByName(marked.where("busy_root is not null").withColumnRenamed("busy_root", "root"))
+
+
+def _handed_on(pairs: DataFrame, n_pairs: int, keep_node: bool) -> DataFrame:
+    """Each neighbour linked to the smallest member of its node's group, and with `keep_node` the node too."""
+    moved = _with_root(pairs, n_pairs)
     if keep_node:
-        moved = moved.select("neighbour", "root").unionByName(least.select(F.col("node").alias("neighbour"), "root"))
+        moved = moved.select("neighbour", "root").unionByName(moved.select(F.col("node").alias("neighbour"), "root"))
     else:
         moved = moved.where("neighbour > node").select("neighbour", "root")
     return moved.where("neighbour > root").select(F.col("neighbour").alias("a"), F.col("root").alias("b")).distinct()

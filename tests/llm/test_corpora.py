@@ -25,7 +25,8 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**{i: 1 for i in range(1, 31)}, **{i: 100 for i in range(100, 130)}, 200: 200, 205: 200}
 
 
-def test_components_of_a_node_with_most_links(spark):
+def test_components_of_a_node_with_most_links(spark, monkeypatch):
+    monkeypatch.setattr(components, "FEW_LINKS", 100)
     links = [(5000, i) for i in range(1, 3000)] + [(i, i + 1) for i in range(6000, 6010)] + [(6003, 5000)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r["node"]: r["component"] for r in found} == {i: 1 for i in [*range(1, 3000), 5000, *range(6000, 6011)]}
