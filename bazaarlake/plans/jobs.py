@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaarlake.operators import approx, audits, delays, followup, insights, late_risk, partners, quality
+from bazaarlake.operators import approx, audits, delays, followup, insights, late_risk, like_for_like, partners, quality
 from bazaarlake.plans.warehouse import Warehouse, build_warehouse, open_warehouse
 from bazaarlake.plans.workspace import new_work_dir
 from bazaarlake.sources import export, landing
@@ -307,6 +307,12 @@ def late_delivery_routes(spark: SparkSession, folder: str) -> DataFrame:
     return delays.late_delivery_routes(*map(warehouse(spark, folder).table, names))
 
 
+def like_for_like_partner_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers' late deliveries and low reviews against those of like orders everywhere."""
+    names = ("partner_order_performance", "stg_order_items", "dim_customers", "dim_products")
+    return like_for_like.like_for_like_rates(*map(warehouse(spark, folder).table, names))
+
+
 def complaint_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Words of low and other reviews, by delivery status."""
     wh = warehouse(spark, folder)
