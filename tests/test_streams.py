@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from bazaarlake.operators.marts import fact_order_items
 from bazaarlake.operators.staging import stg_order_items, stg_orders
+from bazaarlake.plans import jobs
 from bazaarlake.streaming import marketplace_streams as streams
 from pyspark.sql import functions as F
+from rows import frames, minimal_tables
 
 
 def split_into_files(df, folder, parts):
@@ -102,3 +105,15 @@ def test_daily_reviews_count_late_rows(spark, data_dir, scratch):
     assert got.keys() == exp.keys()
     for day, (n, mean, low) in exp.items():
         assert got[day][0] == n and got[day][2] == low and abs(got[day][1] - mean) < 1e-12
+
+
+@pytest.fixture()
+def tables_in_folders(spark, scratch):
+    """The made-up minimal tables, each a folder of two Parquet files, as Spark writes large tables."""
+    for name, table in frames(spark, minimal_tables()).items():
+        table.repartition(2).write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
+
+def test_orders_are_read_from_a_folder_of_files(spark, tables_in_folders):
+    assert sorted(r.order_id for r in jobs.stream_dedup_orders(spark, tables_in_folders).collect()) == ["o1", "o2"]
