@@ -117,3 +117,7 @@ def tables_in_folders(spark, scratch):
 
 def test_orders_are_read_from_a_folder_of_files(spark, tables_in_folders):
     assert sorted(r.order_id for r in jobs.stream_dedup_orders(spark, tables_in_folders).collect()) == ["o1", "o2"]
+
+
+def test_items_are_read_from_a_folder_of_files(spark, tables_in_folders):
+    assert [tuple(r) for r in jobs.stream_order_items_to_raw(spark, tables_in_folders).collect()] == [("2018-01", 2)]
