@@ -121,3 +121,8 @@ def test_orders_are_read_from_a_folder_of_files(spark, tables_in_folders):
 
 def test_items_are_read_from_a_folder_of_files(spark, tables_in_folders):
     assert [tuple(r) for r in jobs.stream_order_items_to_raw(spark, tables_in_folders).collect()] == [("2018-01", 2)]
+
+
+def test_reviews_are_read_from_a_folder_of_files(spark, tables_in_folders):
+    days = jobs.stream_review_score_daily(spark, tables_in_folders).orderBy("review_day").collect()
+    assert [(str(r.review_day), r.review_count, r.average_review_score) for r in days] == [("2018-01-11", 1, 5.0), ("2018-01-16", 1, 4.0)]
