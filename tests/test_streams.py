@@ -8,7 +8,7 @@ from bazaarlake.operators.staging import stg_order_items, stg_orders
 from bazaarlake.plans import jobs
 from bazaarlake.streaming import marketplace_streams as streams
 from pyspark.sql import functions as F
-from rows import frames, minimal_tables
+from tests.rows import frames, minimal_tables
 
 
 def split_into_files(df, folder, parts):
@@ -126,3 +126,8 @@ def test_items_are_read_from_a_folder_of_files(spark, tables_in_folders):
 def test_reviews_are_read_from_a_folder_of_files(spark, tables_in_folders):
     days = jobs.stream_review_score_daily(spark, tables_in_folders).orderBy("review_day").collect()
     assert [(str(r.review_day), r.review_count, r.average_review_score) for r in days] == [("2018-01-11", 1, 5.0), ("2018-01-16", 1, 4.0)]
+
+
+def test_revenue_is_read_from_a_folder_of_files(spark, tables_in_folders):
+    row = jobs.stream_seller_month_revenue(spark, tables_in_folders).first()
+    assert (row.seller_id, str(row.order_month), row.item_count, str(row.item_revenue)) == ("s1", "2018-01-01", 2, "250.00")
