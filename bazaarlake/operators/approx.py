@@ -1,8 +1,8 @@
 """Approximate variants for volumes where exact answers cost too much.
 
 Both are single aggregations with mergeable sketches (quantile summaries and
-HyperLogLog++), so partial aggregation bounds the state per task regardless of
-the number of rows or sellers.
+HyperLogLog). A distinct-count sketch lists the few customers of a small group and
+takes its full size only in large ones, so many sellers and months need little memory.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from bazaarlake.functions.metrics import TOTAL
 
 # Relative rank error 1/10000, well inside the 1% the benchmarks tolerate.
 QUANTILE_ACCURACY = 10000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Binary logarithm of the distinct-count sketch's size: a relative standard deviation of 0.8%.
+DISTINCT_LG_SIZE = 14
 
 
 def approx_portfolio_benchmarks(lifetime: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -29,13 +29,14 @@ def approx_portfolio_benchmarks(lifetime: DataFrame, accuracy: int = QUANTILE_AC
     )
 
 
-def approx_seller_month_customers(partner_orders: DataFrame, dim_sellers: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_seller_month_customers(partner_orders: DataFrame, dim_sellers: DataFrame, lg_size: int = DISTINCT_LG_SIZE) -> DataFrame:
     """Estimated distinct customers per known seller and month, with the exact row count."""
+    customer = F.concat(F.lit("="), "customer_id")  # a sketch passes over empty texts
     per_month = (
         partner_orders.where(F.col("seller_id").isNotNull())
         .groupBy("seller_id", "order_month")
         .agg(
-            F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("customer_count_approx"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(customer, F.lit(lg_size))), F.lit(0)).alias("customer_count_approx"),
             F.count(F.lit(1)).alias("order_count"),
         )
     )

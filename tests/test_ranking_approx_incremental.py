@@ -165,3 +165,11 @@ def test_incremental_follows_orders_landed_in_a_later_month(spark, scratch):
     full = Warehouse(spark, loader.read_raw_tables(spark, raw)).table("partner_order_performance")
     assert sorted(r.order_id for r in inc.collect()) == ["o1", "o2"]
     assert inc.exceptAll(full).count() == 0 and full.exceptAll(inc).count() == 0
+
+
+def test_distinct_sketches_grow_with_their_group(spark):
+    orders = spark.createDataFrame([("s1", "2018-01", "c1"), ("s1", "2018-01", ""), ("s1", "2018-01", None)], "seller_id string, order_month string, customer_id string")
+    estimate = approx.approx_seller_month_customers(orders, orders)
+    assert [tuple(r) for r in estimate.collect()] == [("s1", "2018-01", 2, 3)]
+    # MS[0], MS[1] and so on are registers held for every group, however small.
+    assert "MS[0]" not in estimate._jdf.queryExecution().executedPlan().toString()
