@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 from pyspark.sql.utils import AnalysisException
 
-from bazaarlake.plans.workspace import run_id
-from bazaarlake.sources.csv_files import read_csv_exact, table_path
+from bazaarlake.plans.workspace import new_work_dir, run_id
+from bazaarlake.sources.csv_files import CSV_NAMES, read_csv_exact, table_path
 from bazaarlake.sources.landing import MONTH
 from bazaarlake.sources.schemas import SOURCE_COLUMNS, text_schema
 from bazaarlake.sources.tables import SEED_TABLES, TRANSACTIONAL_TABLES
@@ -46,8 +46,8 @@ MANIFEST_SCHEMA = StructType(
     ]
 )
 # Landing files are either Spark folders `_partition_month=YYYY-MM/` or drops
-# named `<table>_YYYY-MM.csv`.
-MONTH_IN_PATH = r"(?:_partition_month=(\d{4}-\d{2})/|_(\d{4}-\d{2})\.csv$)"
+# named `<table>_YYYY-MM.csv`; either may be compressed, with `.gz` after the name.
+MONTH_IN_PATH = r"(?:_partition_month=(\d{4}-\d{2})/|_(\d{4}-\d{2})\.csv(?:\.gz)?$)"
 
 
 def run_timestamp() -> dt.datetime:
@@ -60,6 +60,12 @@ def _month_of_path(path: F.Column) -> F.Column:
     return F.when(first != "", first).otherwise(F.regexp_extract(path, MONTH_IN_PATH, 2))
 
 
+def _month_of_row(path: F.Column) -> F.Column:
+    """As `_month_of_path` for a file known to have a month, without a pattern search for every row."""
+    in_name = F.substring_index(F.regexp_replace(path, r"\.csv(\.gz)?$", ""), "_", -1)
+    return F.when(path.contains(f"{MONTH}="), F.substring(F.substring_index(path, f"{MONTH}=", -1), 1, 7)).otherwise(in_name)
+
+
 def raw_schema(table: str) -> StructType:
     """Schema of a raw table: source columns as text, load time, and month for
     transactional tables."""
@@ -95,7 +101,7 @@ def landed_months(spark: SparkSession, table_landing_dir: str) -> list[str]:
     try:
         files = (
             spark.read.format("binaryFile")
-            .option("pathGlobFilter", "*.csv")
+            .option("pathGlobFilter", CSV_NAMES)
             .option("recursiveFileLookup", True)
             .load(table_landing_dir)
             .select(_month_of_path(F.col("path")).alias(MONTH))
@@ -108,7 +114,7 @@ def landed_months(spark: SparkSession, table_landing_dir: str) -> list[str]:
 def scan_landing(spark: SparkSession, table_landing_dir: str, table: str, months: list[str], loaded_at: dt.datetime) -> DataFrame:
     """Landed rows of `months` with `_partition_month` from the file path and one load time."""
     rows = read_csv_exact(spark, table_landing_dir, SOURCE_COLUMNS[table], recursive=True)
-    rows = rows.select("*", _month_of_path(F.col("_metadata.file_path")).alias(MONTH))
+    rows = rows.select("*", _month_of_row(F.col("_metadata.file_path")).alias(MONTH))
     return rows.where(F.col(MONTH).isin(*months)).select(
         *SOURCE_COLUMNS[table], zoneless(loaded_at).alias(LOADED_AT), MONTH
     )
@@ -176,13 +182,12 @@ def load_table_months(
         log.warning("no landed files for %s%s; table left as it is", table, f" in {months}" if months else "")
         return {}
     rows = scan_landing(spark, src, table, chosen, loaded_at)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Landed files belong to one month each, so their rows need no shuffle.
     (
-        rows.repartitionByRange(parts, F.col(MONTH), F.col("order_id"))
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH)
-        .parquet(f"{raw_dir}/{table}")
+        .parquet(f"{raw_dir}/{table}", compression="zstd")
     )
     counts = _month_counts(spark, raw_dir, table, chosen, loaded_at)
     empty_schema = StructType([f for f in raw_schema(table).fields if f.name != MONTH])

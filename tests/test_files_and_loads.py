@@ -238,3 +238,14 @@ def test_export_round_trip_and_missing_table(spark, scratch):
     with pytest.raises(export.MissingTableError):
         export.export_partner_dashboard(spark, {"partner_kpi_summary": tables["partner_kpi_summary"]}, f"{scratch}/none")
     assert not os.path.exists(f"{scratch}/none")
+
+
+def test_compressed_months_are_landed_and_loaded(spark, scratch):
+    write_exports(spark, two_month_tables(), f"{scratch}/exports")
+    landing.land_monthly_exports(spark, f"{scratch}/exports", f"{scratch}/landing", f"{scratch}/seed", fail_on_mismatch=False)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{scratch}/landing/shop_orders")
+    assert files.where("path like '%.csv%'").count() == files.where("path like '%.csv.gz'").count() > 0
+    loader.load_monthly_partitions(spark, f"{scratch}/landing", f"{scratch}/raw", f"{scratch}/manifest")
+    raw = loader.read_raw_table(spark, f"{scratch}/raw", "shop_orders")
+    assert raw.count() == len(two_month_tables()["shop_orders"])
+    assert raw.where("_partition_month <> substring(order_purchase_timestamp, 1, 7)").count() == 0
