@@ -286,22 +286,45 @@ def load_all(spark: SparkSession, landing_dir: str, seed_dir: str, raw_dir: str,
 def check_idempotent_load(spark: SparkSession, landing_dir: str, seed_dir: str, raw_dir: str, manifest_dir: str) -> DataFrame:
     """Load everything twice on the same files and compare each raw table as a multiset.
 
-    The first load's rows (without `_loaded_at`) are checkpointed before the
-    second load overwrites them. Returns (table_name, rows_before, rows_after,
+    The first load's rows (without `_loaded_at`) are copied before the second load
+    overwrites them. Returns (table_name, rows_before, rows_after,
     changed_rows); a correct loader gives equal counts and 0 changed rows.
     """
     tables = TRANSACTIONAL_TABLES + SEED_TABLES
     load_all(spark, landing_dir, seed_dir, raw_dir, manifest_dir)
-    before = {t: read_raw_table(spark, raw_dir, t).drop(LOADED_AT).checkpoint(eager=True) for t in tables}
+    before = _copied({t: read_raw_table(spark, raw_dir, t).drop(LOADED_AT) for t in tables})
     load_all(spark, landing_dir, seed_dir, raw_dir, manifest_dir)
     return reduce(DataFrame.unionByName, [_compared(t, before[t], read_raw_table(spark, raw_dir, t).drop(LOADED_AT)) for t in tables])
 
 
+def _copied(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each table as it is now, written to the session's checkpoint folder."""
+    copies = {}
+    for name, rows in tables.items():
+        path = new_work_dir(rows.sparkSession, "copies")
+        rows.write.parquet(path, compression="zstd")
+        copies[name] = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return copies
+
+
+def _row_digests(rows: DataFrame, before: int, after: int) -> DataFrame:
+    """The SHA-256 of each row's columns, NULL unlike an empty text, and the two given numbers."""
+    text = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in sorted(rows.columns)]))
+    return rows.select(F.unhex(F.sha2(text, 256)).alias("digest"), F.lit(before).alias("before"), F.lit(after).alias("after"))
+
+
 def _compared(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """(table_name, rows_before, rows_after, changed_rows): the last counts rows, with their repeats, in only one of the two."""
-    changed = before.exceptAll(after).unionByName(after.exceptAll(before)).agg(F.count(F.lit(1)).alias("changed_rows"))
-    counts = before.agg(F.count(F.lit(1)).alias("rows_before")).crossJoin(after.agg(F.count(F.lit(1)).alias("rows_after")))
-    return counts.crossJoin(changed).select(F.lit(table).alias("table_name"), "rows_before", "rows_after", "changed_rows")
+    """(table_name, rows_before, rows_after, changed_rows): the last counts rows, with their repeats, in only one of the two.
+
+    Rows are matched by digest, so that 32 bytes of each are shuffled, once.
+    """
+    both = _row_digests(before, 1, 0).unionByName(_row_digests(after, 0, 1))
+    per_row = both.groupBy("digest").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+    return per_row.agg(
+        F.coalesce(F.sum("before"), F.lit(0)).alias("rows_before"),
+        F.coalesce(F.sum("after"), F.lit(0)).alias("rows_after"),
+        F.coalesce(F.sum(F.abs(F.col("before") - F.col("after"))), F.lit(0)).alias("changed_rows"),
+    ).select(F.lit(table).alias("table_name"), "rows_before", "rows_after", "changed_rows")
 
 
 def check_failed_load(spark: SparkSession, raw_dir: str, manifest_dir: str, loads: Mapping[str, Callable[[], object]]) -> DataFrame:
@@ -311,7 +334,7 @@ def check_failed_load(spark: SparkSession, raw_dir: str, manifest_dir: str, load
     compared; a correct loader fails every time and changes no row. A changed load
     manifest raises an error.
     """
-    before = {t: read_raw_table(spark, raw_dir, t).checkpoint(eager=True) for t in loads}
+    before = _copied({t: read_raw_table(spark, raw_dir, t) for t in loads})
     manifest = read_manifest(spark, manifest_dir).checkpoint(eager=True)
     failed = {}
     for table, load in loads.items():

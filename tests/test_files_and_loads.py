@@ -249,3 +249,11 @@ def test_compressed_months_are_landed_and_loaded(spark, scratch):
     raw = loader.read_raw_table(spark, f"{scratch}/raw", "shop_orders")
     assert raw.count() == len(two_month_tables()["shop_orders"])
     assert raw.where("_partition_month <> substring(order_purchase_timestamp, 1, 7)").count() == 0
+
+
+def test_changed_rows_are_counted_with_repeats(spark):
+    before = spark.createDataFrame([("a", None), ("a", None), ("b", "")], "k string, v string")
+    after = spark.createDataFrame([("a", None), ("b", None)], "k string, v string")
+    compared = loader._compared("made_up", before, after)
+    assert tuple(compared.first()) == ("made_up", 3, 2, 3)
+    assert compared._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
