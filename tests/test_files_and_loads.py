@@ -257,3 +257,9 @@ def test_changed_rows_are_counted_with_repeats(spark):
     compared = loader._compared("made_up", before, after)
     assert tuple(compared.first()) == ("made_up", 3, 2, 3)
     assert compared._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+
+
+def test_built_tables_are_compressed_closely(spark, scratch):
+    refresh.build_and_publish(spark, frames(spark, minimal_tables()), scratch, fail_on_error=False)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "part-*.parquet").load(f"{scratch}/builds/*/fact_*")
+    assert files.count() == files.where("path like '%.zstd.parquet'").count() > 0
