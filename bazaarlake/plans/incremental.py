@@ -63,5 +63,5 @@ def incremental_partner_orders(
     unchanged_orders = raw["shop_orders"].where(~in_changed).select("order_id").distinct()
     kept = previous.join(unchanged_orders.join(touched, on="order_id", how="left_anti"), on="order_id", how="left_semi").select(*previous.columns)
     result = kept.unionByName(fresh.select(*previous.columns))
-    result.write.mode("overwrite").parquet(out_dir)
+    result.write.mode("overwrite").parquet(out_dir, compression="zstd")
     return spark.read.parquet(out_dir)
