@@ -4,12 +4,13 @@ All rows are made up for the tests."""
 
 from __future__ import annotations
 
+import csv
 import os
 
 import pytest
 
 from bazaarlake.plans import refresh
-from bazaarlake.sources import export, landing, loader
+from bazaarlake.sources import csv_files, export, landing, loader
 from bazaarlake.sources.csv_files import read_csv_exact, write_csv
 from bazaarlake.sources.schemas import SOURCE_COLUMNS
 from tests.rows import frames, minimal_tables
@@ -50,6 +51,42 @@ def test_malformed_row_fails(spark, scratch):
         read_csv_exact(spark, f"{scratch}/sellers", SOURCE_COLUMNS["sellers"]).collect()
 
 
+@pytest.mark.parametrize("split_bytes", [64, 1000])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_csv_is_cut_at_record_ends(spark, scratch, line_end, split_bytes):
+    # made-up comments: newlines, quotes and blank lines, some longer than a split
+    texts = ["curto", 'diz "sim",\n\nnão\n', "", "linha 1\r\nlinha 2", '"\n"', "longo\n" * 40, "fim, sem aspas", " \t"]
+    rows = [(f"r{i}", f"o{i}", "5", None, texts[i % 8] or None, "2018-01-01 00:00:00", "2018-01-02 10:00:00") for i in range(60)]
+    columns = SOURCE_COLUMNS["reviews"]
+    with open(f"{scratch}/reviews.csv", "w", newline="") as f:
+        csv.writer(f, lineterminator=line_end).writerows([columns, *rows])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        read = csv_files.read_large_csv(spark, f"{scratch}/reviews.csv", columns).collect()
+        assert spark.read.text(f"{scratch}/reviews.csv").rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, read), key=repr) == sorted(rows, key=repr)
+
+
+@pytest.mark.parametrize(
+    "content",
+    [
+        "b_comment,a\n1,2\n",
+        "a,b_comment\n1,2,3\n",
+        "a,b_comment\n1\n",
+        'a,b_comment\n1,2"\n3,4"\n',
+    ],
+)
+def test_large_csv_with_a_wrong_header_or_row_fails(spark, scratch, monkeypatch, content):
+    monkeypatch.setattr(csv_files, "LARGE_FILE", 0)
+    with open(f"{scratch}/t.csv", "w") as f:
+        f.write(content)
+    with pytest.raises(Exception, match="CSV|MALFORMED"):
+        read_csv_exact(spark, f"{scratch}/t.csv", ["a", "b_comment"]).collect()
+
+
 def landing_case():
     t = minimal_tables()
     t["shop_orders"] = t["shop_orders"] + [
