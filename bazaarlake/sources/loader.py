@@ -182,9 +182,11 @@ def load_table_months(
         log.warning("no landed files for %s%s; table left as it is", table, f" in {months}" if months else "")
         return {}
     rows = scan_landing(spark, src, table, chosen, loaded_at)
-    # Landed files belong to one month each, so their rows need no shuffle.
+    # Landed files belong to one month each, so their rows need no shuffle. Most values are
+    # ids and times that hardly repeat within a file: dictionaries of them take long to build.
     (
         rows.write.mode("overwrite")
+        .option("parquet.enable.dictionary", False)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH)
         .parquet(f"{raw_dir}/{table}", compression="zstd")
@@ -286,39 +288,44 @@ def load_all(spark: SparkSession, landing_dir: str, seed_dir: str, raw_dir: str,
 def check_idempotent_load(spark: SparkSession, landing_dir: str, seed_dir: str, raw_dir: str, manifest_dir: str) -> DataFrame:
     """Load everything twice on the same files and compare each raw table as a multiset.
 
-    The first load's rows (without `_loaded_at`) are copied before the second load
+    Digests of the first load's rows (without `_loaded_at`) are kept before the second load
     overwrites them. Returns (table_name, rows_before, rows_after,
     changed_rows); a correct loader gives equal counts and 0 changed rows.
     """
     tables = TRANSACTIONAL_TABLES + SEED_TABLES
     load_all(spark, landing_dir, seed_dir, raw_dir, manifest_dir)
-    before = _copied({t: read_raw_table(spark, raw_dir, t).drop(LOADED_AT) for t in tables})
+    before = _kept_digests({t: read_raw_table(spark, raw_dir, t).drop(LOADED_AT) for t in tables})
     load_all(spark, landing_dir, seed_dir, raw_dir, manifest_dir)
-    return reduce(DataFrame.unionByName, [_compared(t, before[t], read_raw_table(spark, raw_dir, t).drop(LOADED_AT)) for t in tables])
+    return reduce(DataFrame.unionByName, [_compared_digests(t, before[t], _row_digests(read_raw_table(spark, raw_dir, t).drop(LOADED_AT))) for t in tables])
 
 
-def _copied(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Each table as it is now, written to the session's checkpoint folder."""
-    copies = {}
+def _kept_digests(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The digests of each table's rows as they are now, written to the session's checkpoint folder."""
+    kept = {}
     for name, rows in tables.items():
-        path = new_work_dir(rows.sparkSession, "copies")
-        rows.write.parquet(path, compression="zstd")
-        copies[name] = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return copies
+        path = new_work_dir(rows.sparkSession, "digests")
+        digests = _row_digests(rows)
+        digests.write.option("parquet.enable.dictionary", False).parquet(path, compression="none")
+        kept[name] = rows.sparkSession.read.schema(digests.schema).parquet(path)
+    return kept
 
 
-def _row_digests(rows: DataFrame, before: int, after: int) -> DataFrame:
-    """The SHA-256 of each row's columns, NULL unlike an empty text, and the two given numbers."""
+def _row_digests(rows: DataFrame) -> DataFrame:
+    """`digest`, the SHA-256 of each row's columns, NULL unlike an empty text."""
     text = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in sorted(rows.columns)]))
-    return rows.select(F.unhex(F.sha2(text, 256)).alias("digest"), F.lit(before).alias("before"), F.lit(after).alias("after"))
+    return rows.select(F.unhex(F.sha2(text, 256)).alias("digest"))
 
 
 def _compared(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """(table_name, rows_before, rows_after, changed_rows): the last counts rows, with their repeats, in only one of the two.
+    """(table_name, rows_before, rows_after, changed_rows): the last counts rows, with their repeats, in only one of the two."""
+    return _compared_digests(table, _row_digests(before), _row_digests(after))
 
-    Rows are matched by digest, so that 32 bytes of each are shuffled, once.
-    """
-    both = _row_digests(before, 1, 0).unionByName(_row_digests(after, 0, 1))
+
+def _compared_digests(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """As `_compared`, from the digests of the rows, so that 32 bytes of each are shuffled, once."""
+    both = before.select("digest", F.lit(1).alias("before"), F.lit(0).alias("after")).unionByName(
+        after.select("digest", F.lit(0).alias("before"), F.lit(1).alias("after"))
+    )
     per_row = both.groupBy("digest").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
     return per_row.agg(
         F.coalesce(F.sum("before"), F.lit(0)).alias("rows_before"),
@@ -334,7 +341,7 @@ def check_failed_load(spark: SparkSession, raw_dir: str, manifest_dir: str, load
     compared; a correct loader fails every time and changes no row. A changed load
     manifest raises an error.
     """
-    before = _copied({t: read_raw_table(spark, raw_dir, t) for t in loads})
+    before = _kept_digests({t: read_raw_table(spark, raw_dir, t) for t in loads})
     manifest = read_manifest(spark, manifest_dir).checkpoint(eager=True)
     failed = {}
     for table, load in loads.items():
@@ -347,6 +354,7 @@ def check_failed_load(spark: SparkSession, raw_dir: str, manifest_dir: str, load
     now = read_manifest(spark, manifest_dir)
     if all(failed.values()) and _compared("manifest", manifest, now).first()["changed_rows"]:
         raise RuntimeError("a failed load changed the load manifest")
-    rows = [_compared(t, before[t], read_raw_table(spark, raw_dir, t)).withColumn("load_failed", F.lit(failed[t])) for t in loads]
+    after = {t: _row_digests(read_raw_table(spark, raw_dir, t)) for t in loads}
+    rows = [_compared_digests(t, before[t], after[t]).withColumn("load_failed", F.lit(failed[t])) for t in loads]
     report = reduce(DataFrame.unionByName, rows).select("table_name", "load_failed", "rows_before", "rows_after", "changed_rows")
     return report.checkpoint(eager=True)

@@ -5,8 +5,10 @@ All rows are made up for the tests."""
 from __future__ import annotations
 
 import csv
+import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from bazaarlake.plans import refresh
@@ -296,6 +298,23 @@ def test_changed_rows_are_counted_with_repeats(spark):
     assert compared._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
 
 
+def test_digests_alone_are_kept_to_compare_states(spark):
+    rows = spark.createDataFrame([("a", "x" * 1000)] * 2 + [("b", None)], "k string, v string")
+    kept = loader._kept_digests({"made_up": rows})["made_up"]
+    assert kept.columns == ["digest"]
+    assert kept.where("length(digest) = 32").count() == 3
+    now = loader._row_digests(rows.where("k = 'a'"))
+    assert tuple(loader._compared_digests("made_up", kept, now).first()) == ("made_up", 3, 2, 1)
+
+
+def test_months_are_loaded_without_dictionaries(spark, scratch):
+    ld, _, raw, man = loaded(spark, scratch)
+    loader.load_monthly_partitions(spark, ld, raw, man)
+    files = glob.glob(f"{scratch}/raw/order_items/*/*.parquet")
+    columns = [pq.ParquetFile(f).metadata.row_group(0).column(0) for f in files]
+    assert columns and not any(c.has_dictionary_page for c in columns)
+
+
 def test_built_tables_are_compressed_closely(spark, scratch):
     refresh.build_and_publish(spark, frames(spark, minimal_tables()), scratch, fail_on_error=False)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "part-*.parquet").load(f"{scratch}/builds/*/fact_*")
